@@ -85,8 +85,7 @@ def _store_batch(
     n_rejected = sum(r["n_rejected"] for r in counts)
     keys = list(spec.sort_key) + list(spec.cluster_key)
     passing = conform_to_table(batch.where(ok), spec, keep=partition_cols)
-    failing = rejects_rows(batch.where(~ok), spec).select(
-        *[F.col(c) for c in partition_cols], "table_name", "broken_rules", "row_json")
+    failing = rejects_rows(batch.where(~ok), spec, keep=partition_cols)
     if not partition_cols:
         if n_loaded:
             clustered(passing, keys).write.mode("append").parquet(wh.path(table))

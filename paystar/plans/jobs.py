@@ -465,3 +465,18 @@ def approx_amount_quantiles_by_currency(spark: SparkSession, data_dir: str) -> D
 
 def approx_top_fee_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     return stats.approx_top_fee_ids(invoices.fee_lines(current_of(spark, data_dir)))
+
+
+# ------------------------------------------------------------------ models
+
+
+def payment_status_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    from paystar.operators import ml
+
+    return ml.payment_status_model(current_of(spark, data_dir))
+
+
+def payment_volume_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    from paystar.operators import ml
+
+    return ml.payment_volume_forecast(current_of(spark, data_dir))

@@ -68,9 +68,10 @@ def append_by_name(df: DataFrame, spec: TableSpec, path: str) -> bool:
     return True
 
 
-def rejects_rows(batch: DataFrame, spec: TableSpec) -> DataFrame:
+def rejects_rows(batch: DataFrame, spec: TableSpec, keep: list[str] | None = None) -> DataFrame:
     """Rows routed to the rejects table: which table, which rules, and the row as JSON."""
     return batch.select(
+        *(keep or []),
         F.lit(spec.name).alias("table_name"),
         F.col("_broken").alias("broken_rules"),
         F.to_json(F.struct(*spec.column_names)).alias("row_json"),

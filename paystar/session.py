@@ -58,3 +58,27 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return fs.exists(hpath)
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable by Python workers of a local-mode session.
+
+    Jobs with Python operators (grouped pandas state) need the package on executors. On
+    a cluster it is installed there like any dependency (``--py-files`` or a package
+    install); in local mode it is zipped once into the checkpoint folder and added.
+    """
+    app = spark.sparkContext.applicationId
+    if app in _SHIPPED or not spark.sparkContext.master.startswith("local"):
+        return
+    import shutil
+
+    pkg_dir = os.path.dirname(os.path.abspath(__file__))
+    target = local_path(f"{checkpoint_root(spark)}/pyfiles/{uuid.uuid4().hex}")
+    os.makedirs(target, exist_ok=True)
+    archive = shutil.make_archive(
+        os.path.join(target, "paystar"), "zip", root_dir=os.path.dirname(pkg_dir), base_dir="paystar")
+    spark.sparkContext.addPyFile(archive)
+    _SHIPPED.add(app)
