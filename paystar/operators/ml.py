@@ -59,7 +59,10 @@ def payment_status_model(current: DataFrame) -> DataFrame:
         inputCols=[f"{c}_v" for c in cats] + ["amount", "n_fees", "n_claims", "hour", "month"],
         outputCol="features"))
     stages.append(LogisticRegression(maxIter=50, regParam=0.01, standardization=True))
-    model = Pipeline(stages=stages).fit(data.where(~F.col("holdout")))
+    # iterative solvers pass over the training rows many times: keep them cached
+    train = data.where(~F.col("holdout")).persist()
+    model = Pipeline(stages=stages).fit(train)
+    train.unpersist()
     scored = model.transform(data.where(F.col("holdout")))
     auc = BinaryClassificationEvaluator(metricName="areaUnderROC").evaluate(scored)
     return scored.select(
@@ -116,8 +119,10 @@ def payment_volume_forecast(current: DataFrame, horizon_days: int = 30) -> DataF
     stages.append(OneHotEncoder(inputCols=[f"{c}_i" for c in cats], outputCols=[f"{c}_v" for c in cats],
                                 handleInvalid="keep"))
     stages.append(VectorAssembler(inputCols=[f"{c}_v" for c in cats], outputCol="features"))
-    stages.append(GeneralizedLinearRegression(family="poisson", link="log", maxIter=25, regParam=0.01))
-    model = Pipeline(stages=stages).fit(prep(history))
+    stages.append(GeneralizedLinearRegression(family="poisson", link="log", maxIter=10, regParam=0.01))
+    train = prep(history).persist()
+    model = Pipeline(stages=stages).fit(train)
+    train.unpersist()
     return model.transform(prep(future)).select(
         F.col("school_id").cast("bigint").alias("school_id"), "day",
         F.col("prediction").alias("forecast"))
