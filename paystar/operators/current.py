@@ -45,3 +45,18 @@ def current_payments(records: DataFrame, keys: list[str] | None = None) -> DataF
 def first_arrivals(records: DataFrame, keys: list[str] | None = None) -> DataFrame:
     """Oldest record per non-NULL id; rows with NULL id are dropped."""
     return _pick_one(records, newest=False, keys=keys or ["id"])
+
+
+# Reference SQL (DuckDB, over a view named payment_records): the newest record per id.
+CURRENT_PAYMENTS_SQL = """
+SELECT * EXCLUDE (rn) FROM (
+  SELECT *, row_number() OVER (PARTITION BY id ORDER BY
+    logged_at DESC NULLS LAST, log_file DESC NULLS LAST, id DESC NULLS LAST,
+    total_amount DESC NULLS LAST, status DESC NULLS LAST, invoices DESC NULLS LAST,
+    types DESC NULLS LAST, meta_data DESC NULLS LAST, types_status DESC NULLS LAST,
+    payment_type_id DESC NULLS LAST, user_id DESC NULLS LAST, payment_user_id DESC NULLS LAST,
+    payment_email DESC NULLS LAST, school_id DESC NULLS LAST, semester_id DESC NULLS LAST,
+    payment_order_id DESC NULLS LAST, currency_code DESC NULLS LAST, created DESC NULLS LAST) AS rn
+  FROM payment_records WHERE id IS NOT NULL)
+WHERE rn = 1
+"""

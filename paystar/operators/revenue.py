@@ -13,7 +13,9 @@ from pyspark.sql import functions as F
 from paystar.functions.dates import created_day, created_ts
 from paystar.functions.text import currency
 
-PAID = F.col("status") == F.lit(1)
+def _paid():
+    """Paid means status = 1."""
+    return F.col("status") == F.lit(1)
 
 
 def _with_currency(df: DataFrame) -> DataFrame:
@@ -22,7 +24,7 @@ def _with_currency(df: DataFrame) -> DataFrame:
 
 def revenue_by_school_semester(current: DataFrame) -> DataFrame:
     return (
-        _with_currency(current).where(PAID)
+        _with_currency(current).where(_paid())
         .groupBy("school_id", "semester_id", "currency")
         .agg(F.count(F.lit(1)).alias("n_payments"), F.sum("total_amount").alias("total_paid"))
     )
@@ -30,7 +32,7 @@ def revenue_by_school_semester(current: DataFrame) -> DataFrame:
 
 def daily_collections_by_currency(current: DataFrame) -> DataFrame:
     return (
-        _with_currency(current).where(PAID)
+        _with_currency(current).where(_paid())
         .withColumn("day", created_day(F.col("created")))
         .groupBy("day", "currency")
         .agg(F.count(F.lit(1)).alias("n_payments"), F.sum("total_amount").alias("total_paid"))
@@ -41,7 +43,7 @@ def monthly_revenue_rollup(current: DataFrame) -> DataFrame:
     """ROLLUP(currency, year, month) with a level name per grouping set."""
     day = created_day(F.col("created"))
     g = (
-        _with_currency(current).where(PAID)
+        _with_currency(current).where(_paid())
         .select("currency", F.year(day).alias("year"), F.month(day).alias("month"), "total_amount")
         .rollup("currency", "year", "month")
         .agg(
@@ -68,8 +70,8 @@ def quarterly_cube(current: DataFrame) -> DataFrame:
         .agg(
             F.grouping_id().cast("int").alias("grouping_id"),
             F.count(F.lit(1)).alias("n_payments"),
-            F.count_if(PAID).alias("n_paid"),
-            F.sum(F.when(PAID, F.col("total_amount"))).alias("total_paid"),
+            F.count_if(_paid()).alias("n_paid"),
+            F.sum(F.when(_paid(), F.col("total_amount"))).alias("total_paid"),
         )
         .select("grouping_id", "year", "quarter", "currency", "payment_type_id",
                 "n_payments", "n_paid", "total_paid")
@@ -88,7 +90,7 @@ def _top_n(df: DataFrame, part: str, order_value: str, tie: str, n: int) -> Data
 
 def top_schools_by_revenue(current: DataFrame, n: int = 10) -> DataFrame:
     totals = (
-        _with_currency(current).where(PAID)
+        _with_currency(current).where(_paid())
         .where(F.col("school_id").isNotNull() & F.col("currency").isNotNull()
                & F.col("total_amount").isNotNull())
         .groupBy("currency", "school_id")
@@ -100,7 +102,7 @@ def top_schools_by_revenue(current: DataFrame, n: int = 10) -> DataFrame:
 
 def top_payers(current: DataFrame, n: int = 20) -> DataFrame:
     totals = (
-        _with_currency(current).where(PAID)
+        _with_currency(current).where(_paid())
         .where(F.col("payment_user_id").isNotNull() & F.col("currency").isNotNull()
                & F.col("total_amount").isNotNull())
         .groupBy("currency", "payment_user_id")
@@ -124,8 +126,8 @@ def sponsor_payments(current: DataFrame) -> DataFrame:
         .agg(
             F.count_distinct("user_id").alias("n_students"),
             F.count(F.lit(1)).alias("n_payments"),
-            F.count_if(PAID).alias("n_paid"),
-            F.sum(F.when(PAID, F.col("total_amount"))).alias("total_paid"),
+            F.count_if(_paid()).alias("n_paid"),
+            F.sum(F.when(_paid(), F.col("total_amount"))).alias("total_paid"),
         )
     )
 
@@ -155,7 +157,7 @@ def claim_summary_by_school(claims_of_current: DataFrame) -> DataFrame:
 
 def gift_summary_by_school(current_with_gift: DataFrame) -> DataFrame:
     return (
-        _with_currency(current_with_gift).where(PAID & F.col("gift_amount").isNotNull())
+        _with_currency(current_with_gift).where(_paid() & F.col("gift_amount").isNotNull())
         .groupBy("school_id", "currency")
         .agg(F.count(F.lit(1)).alias("n_gifts"), F.sum("gift_amount").alias("gift_total"))
     )
@@ -190,7 +192,7 @@ def hourly_payment_profile(current: DataFrame) -> DataFrame:
     return (
         current.withColumn("ts", ts).where(F.col("ts").isNotNull())
         .groupBy(weekday.cast("int").alias("weekday"), F.hour("ts").cast("int").alias("hour"))
-        .agg(F.count(F.lit(1)).alias("n_payments"), F.count_if(PAID).alias("n_paid"))
+        .agg(F.count(F.lit(1)).alias("n_payments"), F.count_if(_paid()).alias("n_paid"))
     )
 
 
@@ -217,7 +219,7 @@ def semester_payer_retention(current: DataFrame) -> DataFrame:
     """
     day = created_day(F.col("created"))
     terms = (
-        current.where(PAID & F.col("user_id").isNotNull() & F.col("school_id").isNotNull())
+        current.where(_paid() & F.col("user_id").isNotNull() & F.col("school_id").isNotNull())
         .select("school_id", "user_id", F.year(day).alias("term_year"),
                 F.when(F.month(day) <= 6, 1).otherwise(2).alias("term_half"),
                 day.alias("day"))
@@ -235,3 +237,99 @@ def semester_payer_retention(current: DataFrame) -> DataFrame:
         .select("school_id", F.col("term_year").cast("int"), F.col("term_half").cast("int"),
                 "n_students", "n_retained")
     )
+
+
+# Reference SQL (DuckDB) for the reports above, over the current payments.
+_CURRENCY_SQL = "NULLIF(upper(trim(currency_code)), '')"
+_DAY_SQL = ("CASE WHEN regexp_matches(trim(created), '^[0-9]{4}-[0-9]{2}-[0-9]{2}([ T].*)?$') "
+            "THEN try_cast(substr(trim(created), 1, 10) AS DATE) END")
+
+
+def _with_current(body: str) -> str:
+    from paystar.operators.current import CURRENT_PAYMENTS_SQL
+
+    return f"WITH cur AS ({CURRENT_PAYMENTS_SQL}) {body}"
+
+
+REVENUE_BY_SCHOOL_SEMESTER_SQL = _with_current(f"""
+SELECT school_id, semester_id, {_CURRENCY_SQL} AS currency, count(*) AS n_payments,
+       sum(total_amount) AS total_paid
+FROM cur WHERE status = 1 GROUP BY ALL""")
+
+DAILY_COLLECTIONS_BY_CURRENCY_SQL = _with_current(f"""
+SELECT {_DAY_SQL} AS day, {_CURRENCY_SQL} AS currency, count(*) AS n_payments,
+       sum(total_amount) AS total_paid
+FROM cur WHERE status = 1 GROUP BY ALL""")
+
+MONTHLY_REVENUE_ROLLUP_SQL = _with_current(f"""
+SELECT CASE grouping(currency, year, month) WHEN 0 THEN 'month' WHEN 1 THEN 'year'
+            WHEN 3 THEN 'currency' ELSE 'all' END AS level,
+       currency, year, month, count(*) AS n_payments, sum(total_amount) AS total_paid
+FROM (SELECT {_CURRENCY_SQL} AS currency, CAST(year({_DAY_SQL}) AS INT) AS year,
+             CAST(month({_DAY_SQL}) AS INT) AS month, total_amount FROM cur WHERE status = 1)
+GROUP BY ROLLUP (currency, year, month)""")
+
+QUARTERLY_CUBE_SQL = _with_current(f"""
+SELECT CAST(grouping(year, quarter, currency, payment_type_id) AS INT) AS grouping_id,
+       year, quarter, currency, payment_type_id, count(*) AS n_payments,
+       count(*) FILTER (WHERE status = 1) AS n_paid,
+       sum(total_amount) FILTER (WHERE status = 1) AS total_paid
+FROM (SELECT CAST(year({_DAY_SQL}) AS INT) AS year, CAST(quarter({_DAY_SQL}) AS INT) AS quarter,
+             {_CURRENCY_SQL} AS currency, payment_type_id, status, total_amount FROM cur)
+GROUP BY CUBE (year, quarter, currency, payment_type_id)""")
+
+TOP_SCHOOLS_BY_REVENUE_SQL = _with_current(f"""
+SELECT currency, CAST(rank AS INT) AS rank, school_id, total_paid, n_payments FROM (
+  SELECT *, row_number() OVER (PARTITION BY currency ORDER BY total_paid DESC, school_id) AS rank
+  FROM (SELECT {_CURRENCY_SQL} AS currency, school_id, sum(total_amount) AS total_paid,
+               count(*) AS n_payments
+        FROM cur WHERE status = 1 AND school_id IS NOT NULL AND total_amount IS NOT NULL
+          AND {_CURRENCY_SQL} IS NOT NULL GROUP BY ALL))
+WHERE rank <= 10""")
+
+TOP_PAYERS_SQL = _with_current(f"""
+SELECT currency, CAST(rank AS INT) AS rank, payment_user_id, total_paid, n_payments, n_students FROM (
+  SELECT *, row_number() OVER (PARTITION BY currency ORDER BY total_paid DESC, payment_user_id) AS rank
+  FROM (SELECT {_CURRENCY_SQL} AS currency, payment_user_id, sum(total_amount) AS total_paid,
+               count(*) AS n_payments, count(DISTINCT user_id) AS n_students
+        FROM cur WHERE status = 1 AND payment_user_id IS NOT NULL AND total_amount IS NOT NULL
+          AND {_CURRENCY_SQL} IS NOT NULL GROUP BY ALL))
+WHERE rank <= 20""")
+
+SPONSOR_PAYMENTS_SQL = _with_current(f"""
+SELECT payment_user_id, {_CURRENCY_SQL} AS currency, count(DISTINCT user_id) AS n_students,
+       count(*) AS n_payments, count(*) FILTER (WHERE status = 1) AS n_paid,
+       sum(total_amount) FILTER (WHERE status = 1) AS total_paid
+FROM cur WHERE payment_user_id IS NOT NULL AND user_id IS NOT NULL AND payment_user_id <> user_id
+GROUP BY ALL""")
+
+PAYMENT_STATUS_BY_SCHOOL_SQL = _with_current("""
+SELECT school_id, status, count(*) AS n_payments, count(total_amount) AS n_with_amount
+FROM cur GROUP BY ALL""")
+
+SEMESTER_CALENDAR_SQL = _with_current(f"""
+SELECT school_id, semester_id, count(*) AS n_payments, min(day) AS first_day, max(day) AS last_day,
+       count(*) FILTER (WHERE day IS NULL) AS n_undated
+FROM (SELECT school_id, semester_id, {_DAY_SQL} AS day FROM cur
+      WHERE school_id IS NOT NULL AND semester_id IS NOT NULL)
+GROUP BY ALL""")
+
+SCHOOL_CURRENCY_CONFLICTS_SQL = _with_current(f"""
+SELECT school_id, currency, n_payments, n_currencies FROM (
+  SELECT school_id, currency, n_payments, count(*) OVER (PARTITION BY school_id) AS n_currencies
+  FROM (SELECT school_id, currency, count(*) AS n_payments
+        FROM (SELECT school_id, {_CURRENCY_SQL} AS currency FROM cur)
+        WHERE school_id IS NOT NULL AND currency IS NOT NULL GROUP BY ALL))
+WHERE n_currencies >= 2""")
+
+SEMESTER_PAYER_RETENTION_SQL = _with_current(f"""
+SELECT * FROM (WITH t AS (SELECT DISTINCT school_id, user_id, CAST(year(day) AS INT) AS term_year,
+                  CASE WHEN month(day) <= 6 THEN 1 ELSE 2 END AS term_half
+           FROM (SELECT school_id, user_id, {_DAY_SQL} AS day FROM cur
+                 WHERE status = 1 AND user_id IS NOT NULL AND school_id IS NOT NULL)
+           WHERE day IS NOT NULL)
+SELECT a.school_id, a.term_year, a.term_half, count(*) AS n_students,
+       count(b.user_id) AS n_retained
+FROM t a LEFT JOIN t b ON a.school_id = b.school_id AND a.user_id = b.user_id
+  AND b.term_year * 2 + b.term_half = a.term_year * 2 + a.term_half + 1
+GROUP BY ALL)""")

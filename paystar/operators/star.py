@@ -152,3 +152,16 @@ def time_dim_build(records: DataFrame, scope: list[str] | None = None) -> DataFr
 
 def time_dim(records: DataFrame, scope: list[str] | None = None) -> DataFrame:
     return conform_to_table(time_dim_build(records, scope), TIME_DIM, keep=scope or [])
+
+
+# Reference SQL (DuckDB, over a view named payment_records) for the two projections.
+USER_DIM_SQL = """
+SELECT CAST(user_id AS BIGINT) AS user_id, CAST(payment_user_id AS BIGINT) AS payment_user_id,
+       payment_email, created FROM payment_records"""
+
+TIME_DIM_SQL = """
+SELECT day, CAST(month(day) AS SMALLINT) AS month, CAST(year(day) AS INT) AS year,
+       CAST(quarter(day) AS SMALLINT) AS quarter, created
+FROM (SELECT CASE WHEN regexp_matches(trim(created), '^[0-9]{4}-[0-9]{2}-[0-9]{2}([ T].*)?$')
+                  THEN try_cast(substr(trim(created), 1, 10) AS DATE) END AS day, created
+      FROM payment_records)"""

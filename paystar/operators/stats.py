@@ -109,3 +109,23 @@ def approx_top_fee_ids(fee_lines: DataFrame, share: float = 0.01) -> DataFrame:
         lines.groupBy("fee_id").agg(F.count(F.lit(1)).alias("n_lines_estimate"))
         .where(F.col("n_lines_estimate") >= F.lit(share * n))
     )
+
+
+def _amount_outliers_sql() -> str:
+    from paystar.operators.current import CURRENT_PAYMENTS_SQL
+
+    return f"""
+WITH cur AS ({CURRENT_PAYMENTS_SQL}),
+p AS (SELECT CAST(id AS BIGINT) AS id, school_id, NULLIF(upper(trim(currency_code)), '') AS currency,
+             total_amount FROM cur WHERE status = 1),
+q AS (SELECT * FROM p WHERE school_id IS NOT NULL AND currency IS NOT NULL AND total_amount IS NOT NULL),
+m AS (SELECT school_id, currency, median(total_amount) AS median_amount FROM q GROUP BY ALL),
+d AS (SELECT q.*, m.median_amount, abs(q.total_amount - m.median_amount) AS dev
+      FROM q JOIN m USING (school_id, currency)),
+s AS (SELECT school_id, currency, median(dev) AS mad FROM d GROUP BY ALL)
+SELECT id, school_id, currency, total_amount, median_amount, mad
+FROM d JOIN s USING (school_id, currency) WHERE mad > 0 AND dev > 5 * mad"""
+
+
+# Reference SQL (DuckDB): exact medians and MADs, then the outliers.
+AMOUNT_OUTLIERS_BY_SCHOOL_SQL = _amount_outliers_sql()

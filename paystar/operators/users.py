@@ -8,13 +8,15 @@ from pyspark.sql import functions as F
 from paystar.functions.dates import created_ts
 from paystar.functions.text import currency, domain_of, normalize_email
 
-PAID = F.col("status") == F.lit(1)
+def _paid():
+    """Paid means status = 1."""
+    return F.col("status") == F.lit(1)
 
 
 def user_payment_history(current: DataFrame) -> DataFrame:
     """Each student's paid payments per currency in time order, with a running total."""
     rows = (
-        current.where(PAID & F.col("user_id").isNotNull())
+        current.where(_paid() & F.col("user_id").isNotNull())
         .select("user_id", currency(F.col("currency_code")).alias("currency"),
                 F.col("id").cast("bigint").alias("id"), created_ts(F.col("created")).alias("created_ts"),
                 "total_amount")
@@ -128,3 +130,22 @@ def payment_sessions(current: DataFrame, gap_minutes: int = 30) -> DataFrame:
         )
         .select("payment_user_id", "session_start", "session_end", "n_payments", "n_paid")
     )
+
+
+# Reference SQL (DuckDB, over a view named payment_records).
+_EMAIL_SQL = "NULLIF(lower(trim(payment_email)), '')"
+
+EMAIL_DOMAIN_COUNTS_SQL = f"""
+SELECT domain, count(*) AS n_records, count(DISTINCT payment_user_id) AS n_payers FROM (
+  SELECT CASE WHEN contains({_EMAIL_SQL}, '@') AND split_part({_EMAIL_SQL}, '@', -1) <> ''
+              THEN split_part({_EMAIL_SQL}, '@', -1) END AS domain, payment_user_id
+  FROM payment_records) WHERE domain IS NOT NULL GROUP BY domain"""
+
+LATEST_PAYER_EMAIL_SQL = f"""
+WITH e AS (SELECT payment_user_id, logged_at, log_file, {_EMAIL_SQL} AS email FROM payment_records
+           WHERE payment_user_id IS NOT NULL AND {_EMAIL_SQL} IS NOT NULL)
+SELECT payment_user_id, email, logged_at AS last_logged_at, n_emails FROM (
+  SELECT *, row_number() OVER (PARTITION BY payment_user_id
+                               ORDER BY logged_at DESC, log_file DESC, email) AS rn,
+         count(DISTINCT email) OVER (PARTITION BY payment_user_id) AS n_emails FROM e)
+WHERE rn = 1"""
