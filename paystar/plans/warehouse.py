@@ -34,16 +34,23 @@ def stage_dataset(df: DataFrame, stage_root: str, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def clustered(df: DataFrame, keys: list[str], within: list[str] | None = None) -> DataFrame:
-    """Range-partition on ``within + keys`` and sort each partition the same way."""
+def clustered(df: DataFrame, keys: list[str], within: list[str] | None = None,
+              n_files: int | None = None) -> DataFrame:
+    """Range-partition on ``within + keys`` and sort each partition the same way.
+
+    Without ``n_files`` the shuffle partition count applies and adaptive execution may
+    merge neighbouring ranges, which keeps the ranges disjoint.
+    """
     order = (within or []) + keys
-    return df.repartitionByRange(*order).sortWithinPartitions(*order)
+    parted = df.repartitionByRange(n_files, *order) if n_files else df.repartitionByRange(*order)
+    return parted.sortWithinPartitions(*order)
 
 
-def write_sorted(df: DataFrame, spec: TableSpec, path: str, mode: str = "append") -> None:
+def write_sorted(df: DataFrame, spec: TableSpec, path: str, mode: str = "append",
+                 n_files: int | None = None) -> None:
     """Store rows clustered on the table's sort key (see module docstring)."""
     keys = list(spec.sort_key) + list(spec.cluster_key)
-    clustered(df, keys).write.mode(mode).parquet(path)
+    clustered(df, keys, n_files=n_files).write.mode(mode).parquet(path)
 
 
 def read_table(spark: SparkSession, path: str, spec: TableSpec) -> DataFrame:
