@@ -259,9 +259,13 @@ def _log_folder(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def json_log_file_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     bound = log_files.bind_log_bodies(_log_folder(spark, data_dir))
-    path = join_path(fresh_dir(spark, "logs"), "typed")
-    log_files.accepted_from_bound(bound).write.parquet(path)
-    return spark.read.parquet(path)
+    path = join_path(fresh_dir(spark, "logs"), "bound")
+    # written once, split by outcome: the typed table is the accepted partition
+    bound.where(F.col("outcome").isNotNull()).write.partitionBy("outcome").parquet(path)
+    typed_path = join_path(path, "outcome=accepted")
+    if not path_exists(spark, typed_path):
+        return log_files.accepted_from_bound(bound.limit(0))
+    return spark.read.parquet(typed_path).select(*log_files.TYPED_COLUMNS)
 
 
 def scan_json_multiline(spark: SparkSession, data_dir: str) -> DataFrame:

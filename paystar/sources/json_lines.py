@@ -19,11 +19,11 @@ QUARANTINE_COLUMNS = ["log_file", "line_no", "reason", "line"]
 
 def ingest_lines(lines: DataFrame, out_root: str) -> None:
     """Classify lines and write accepted and rejected ones under ``out_root``."""
-    classified = classify_lines(lines)
-    keep = classified.where(F.col("outcome") != "skipped").select(
-        *RECORD_COLUMNS, "log_file", "line_no", "reason",
-        F.when(F.col("outcome") == "rejected", F.col("line")).alias("line"), "outcome")
-    keep.write.mode("overwrite").partitionBy("outcome").parquet(join_path(out_root, "lines"))
+    # No filter before the write: a filter would evaluate the binding expressions a
+    # second time. Skipped lines land in their own partition, which nothing reads.
+    classified = classify_lines(lines).select(
+        *RECORD_COLUMNS, "log_file", "line_no", "reason", "line", "outcome")
+    classified.write.mode("overwrite").partitionBy("outcome").parquet(join_path(out_root, "lines"))
 
 
 def _outcome(spark: SparkSession, out_root: str, outcome: str, cols: list[str]) -> DataFrame:

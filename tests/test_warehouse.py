@@ -99,8 +99,7 @@ def test_incremental_skips_loaded_files(spark, scratch, small_dir):
     recs = read_payment_records(spark, small_dir)
     first = etl.incremental_log_load(spark, recs, scratch)
     again = etl.incremental_log_load(spark, recs, scratch)
-    key = lambda df: Counter(tuple(r) for r in df.collect())
-    assert key(first) == key(again)
+    assert Counter(tuple(r) for r in first.collect()) == Counter(tuple(r) for r in again.collect())
     wh = warehouse.Warehouse(spark, scratch + "/warehouse")
     totals = first.groupBy("table_name").agg(F.sum("n_loaded").alias("n")).collect()
     for r in totals:
