@@ -95,8 +95,9 @@ def _store_batch(
         dyn = {"partitionOverwriteMode": "dynamic"}
         (clustered(passing, keys, within=partition_cols).write.mode("overwrite")
          .options(**dyn).partitionBy(*partition_cols).parquet(wh.path(table)))
-        (failing.write.mode("overwrite").options(**dyn)
-         .partitionBy(*partition_cols, "table_name").parquet(wh.path("rejects")))
+        if n_rejected:
+            (failing.repartition(*partition_cols).write.mode("overwrite").options(**dyn)
+             .partitionBy(*partition_cols, "table_name").parquet(wh.path("rejects")))
     return [(table, n_loaded, n_rejected)] if not partition_cols else [
         (table, r["n_loaded"], r["n_rejected"], *[r[c] for c in partition_cols]) for r in counts
     ]
@@ -251,8 +252,8 @@ def incremental_log_load(
     counts_rows = []
     for table in STAR_TABLE_ORDER:
         flagged_path = join_path(root, "batches", table)
-        (build_and_check(staged, table, parts + ["log_file"]).drop("log_file")
-         .write.mode("overwrite").parquet(flagged_path))
+        # a day's files are built together: records pair by (day, id) across its files
+        build_and_check(staged, table, parts).write.mode("overwrite").parquet(flagged_path)
         counts_rows += _store_batch(spark, flagged_path, wh, table, parts)
         on_step(f"{table}:stored")
     if counts_rows:

@@ -125,3 +125,18 @@ def test_upsert_keeps_latest_record(spark, scratch):
     payments_upsert_by_id(spark, records_df(spark, new), path)
     rows = read_fact(spark, path).collect()
     assert sorted((r.id, r.status, r.claim_amount) for r in rows) == [(7, 1, 5.0), (8, 1, None)]
+
+
+def test_incremental_pairs_ids_within_a_day(spark, scratch):
+    from datetime import datetime
+
+    day = datetime(2023, 5, 1, 10, 0, 0)
+    rows = [record(9, '{"fees_payments":[{"fee_id":"1","amount":"1"}]}', log_file="a", logged_at=day),
+            record(9, '{"fees_payments":[{"fee_id":"2","amount":"2"}]}', log_file="b", logged_at=day),
+            record(9, '{"fees_payments":[{"fee_id":"3","amount":"3"}]}', log_file="c",
+                   logged_at=datetime(2023, 5, 2, 10, 0, 0))]
+    out = {(str(r.load_day), r.table_name): r.n_loaded
+           for r in etl.incremental_log_load(spark, records_df(spark, rows), scratch).collect()}
+    assert out[("2023-05-01", "payments_fact")] == 8  # two records of one day pair up
+    assert out[("2023-05-02", "payments_fact")] == 1
+    assert out[("2023-05-01", "invoice_dim")] == 2
