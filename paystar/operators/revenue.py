@@ -333,3 +333,15 @@ SELECT a.school_id, a.term_year, a.term_half, count(*) AS n_students,
 FROM t a LEFT JOIN t b ON a.school_id = b.school_id AND a.user_id = b.user_id
   AND b.term_year * 2 + b.term_half = a.term_year * 2 + a.term_half + 1
 GROUP BY ALL)""")
+
+
+def _hourly_profile_sql() -> str:
+    from paystar.operators.users import CREATED_TS_SQL
+
+    return _with_current(f"""
+SELECT CAST(isodow(ts) AS INT) AS weekday, CAST(hour(ts) AS INT) AS hour, count(*) AS n_payments,
+       count(*) FILTER (WHERE status = 1) AS n_paid
+FROM (SELECT status, {CREATED_TS_SQL} AS ts FROM cur) WHERE ts IS NOT NULL GROUP BY ALL""")
+
+
+HOURLY_PAYMENT_PROFILE_SQL = _hourly_profile_sql()

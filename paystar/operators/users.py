@@ -149,3 +149,58 @@ SELECT payment_user_id, email, logged_at AS last_logged_at, n_emails FROM (
                                ORDER BY logged_at DESC, log_file DESC, email) AS rn,
          count(DISTINCT email) OVER (PARTITION BY payment_user_id) AS n_emails FROM e)
 WHERE rn = 1"""
+
+# creation time as written: date, optional time with fraction, zone suffix ignored
+_TS_RE = (r"^([0-9]{4}-[0-9]{2}-[0-9]{2})(?:[ T]([0-9]{2}:[0-9]{2}(?::[0-9]{2}(?:[.][0-9]{1,9})?)?))?"
+          r"\s*(?:Z|UTC|[+-][0-9]{2}(?::?[0-9]{2})?)?$")
+CREATED_TS_SQL = (
+    f"CASE WHEN regexp_matches(trim(created), '{_TS_RE}') THEN try_cast("
+    f"regexp_extract(trim(created), '{_TS_RE}', 1) || ' ' || "
+    f"coalesce(NULLIF(regexp_extract(trim(created), '{_TS_RE}', 2), ''), '00:00:00') AS TIMESTAMP) END"
+)
+
+
+def _current_cte() -> str:
+    from paystar.operators.current import CURRENT_PAYMENTS_SQL
+
+    return f"WITH cur AS ({CURRENT_PAYMENTS_SQL})"
+
+
+FIRST_AND_LAST_PAYMENT_PER_USER_SQL = f"""{_current_cte()}
+SELECT user_id, count(*) AS n_payments, count(DISTINCT school_id) AS n_schools,
+       min(ts) AS first_created_ts, max(ts) AS last_created_ts, arg_min(id, (ts, id)) FILTER (WHERE ts IS NOT NULL) AS first_payment_id
+FROM (SELECT user_id, school_id, id, {CREATED_TS_SQL} AS ts FROM cur WHERE user_id IS NOT NULL)
+GROUP BY user_id"""
+
+USER_PAYMENT_HISTORY_SQL = f"""{_current_cte()}
+SELECT user_id, currency, CAST(id AS BIGINT) AS id, created_ts,
+       CAST(row_number() OVER w AS INT) AS seq,
+       sum(coalesce(total_amount, 0)) OVER (w ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS running_paid
+FROM (SELECT user_id, NULLIF(upper(trim(currency_code)), '') AS currency, id,
+             {CREATED_TS_SQL} AS created_ts, total_amount
+      FROM cur WHERE status = 1 AND user_id IS NOT NULL)
+WHERE created_ts IS NOT NULL
+WINDOW w AS (PARTITION BY user_id, currency ORDER BY created_ts, id)"""
+
+PAYMENT_SESSIONS_SQL = f"""{_current_cte()}
+SELECT payment_user_id, min(ts) AS session_start, max(ts) AS session_end, count(*) AS n_payments,
+       count(*) FILTER (WHERE status = 1) AS n_paid
+FROM (SELECT *, sum(new) OVER (PARTITION BY payment_user_id ORDER BY ts, id
+                               ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS session
+      FROM (SELECT *, CASE WHEN lag(ts) OVER (PARTITION BY payment_user_id ORDER BY ts, id) IS NULL
+                             OR ts - lag(ts) OVER (PARTITION BY payment_user_id ORDER BY ts, id)
+                                > INTERVAL 30 MINUTE THEN 1 ELSE 0 END AS new
+            FROM (SELECT payment_user_id, id, status, {CREATED_TS_SQL} AS ts FROM cur
+                  WHERE payment_user_id IS NOT NULL) WHERE ts IS NOT NULL))
+GROUP BY payment_user_id, session"""
+
+PAYER_EMAIL_HISTORY_SQL = f"""
+WITH e AS (SELECT payment_user_id, logged_at, {_EMAIL_SQL} AS email FROM payment_records
+           WHERE payment_user_id IS NOT NULL AND {_EMAIL_SQL} IS NOT NULL),
+c AS (SELECT * FROM (SELECT *, lag(email) OVER (PARTITION BY payment_user_id ORDER BY logged_at, email) AS prev FROM e)
+      WHERE prev IS NULL OR prev <> email)
+SELECT payment_user_id,
+       CAST(row_number() OVER (PARTITION BY payment_user_id ORDER BY logged_at, email) AS INT) AS version,
+       email, logged_at AS valid_from,
+       lead(logged_at) OVER (PARTITION BY payment_user_id ORDER BY logged_at, email) AS valid_to
+FROM c"""
