@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-MAX_ROUNDS = 64
+from paystar.session import checkpoint_root
 
 
 def _canonical(edges: DataFrame) -> DataFrame:
@@ -46,8 +46,9 @@ def _small_star(e: DataFrame) -> DataFrame:
     return _canonical(leaves.unionByName(centre))
 
 
-def _same(a: DataFrame, b: DataFrame) -> bool:
-    return a.join(b, ["u", "v"], "left_anti").isEmpty() and b.join(a, ["u", "v"], "left_anti").isEmpty()
+def _state(edges: DataFrame) -> tuple:
+    """Number of edges and a sum of their hashes, which changes whenever the edges do."""
+    return tuple(edges.agg(F.count(F.lit(1)), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first())
 
 
 def connected_components(vertices: DataFrame, edges: DataFrame) -> DataFrame:
@@ -55,14 +56,15 @@ def connected_components(vertices: DataFrame, edges: DataFrame) -> DataFrame:
 
     ``vertices`` has one column ``vertex``; ``edges`` has columns ``u`` and ``v``.
     """
+    checkpoint_root(edges.sparkSession)
     e = _canonical(edges).checkpoint()
-    for _ in range(MAX_ROUNDS):
-        nxt = _small_star(_large_star(e)).checkpoint()
-        if _same(nxt, e):
+    before = _state(e)
+    while before[0]:
+        e = _small_star(_large_star(e)).checkpoint()
+        after = _state(e)
+        if after == before:
             break
-        e = nxt
-    else:
-        raise RuntimeError("connected components did not converge")
+        before = after
     # in a star, each non-centre vertex has one edge to its centre
     centre = e.groupBy("u").agg(F.min("v").alias("component_id"))
     return (
