@@ -64,7 +64,8 @@ def _candidate_edges(sets: DataFrame) -> DataFrame:
         .select("vertex", "i", "a", F.posexplode("right").alias("j", "b"))
         .select("vertex", F.xxhash64("i", "j", "a", "b").alias("key"))
     )
-    first = keys.groupBy("key").agg(F.min("vertex").alias("v"), F.max("vertex").alias("last")).where("v < last")
+    # read back from files, a join with it can split a key that many documents share
+    first = staged(keys.groupBy("key").agg(F.min("vertex").alias("v"), F.max("vertex").alias("last")).where("v < last"), "near-keys")
     return keys.join(first.select("key", "v"), "key").where("vertex > v").select(F.col("vertex").alias("u"), "v").distinct()
 
 

@@ -302,7 +302,9 @@ def remove_repeated_bytes(docs: DataFrame, id_col: str = "doc_id", text_col: str
     id_type = docs.schema[id_col].dataType.simpleString()
     rows = docs.select(F.xxhash64(id_col, text_col).alias("row"), F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     runs = staged(_runs(rows, width, gram), "repeats-runs")
-    often = runs.groupBy("gram").agg(F.count(F.lit(1)).alias("n"), F.min("segment").alias("a"), F.max("segment").alias("b")).where("n > 1")
+    # read back from files, a join with it can split a gram that many rows share
+    often = staged(runs.groupBy("gram").agg(F.count(F.lit(1)).alias("n"), F.min("segment").alias("a"), F.max("segment").alias("b")).where("n > 1"),
+                   "repeats-grams")
     shared = staged(runs.join(often, "gram").select(runs["*"], (F.col("a") != F.col("b")).alias("mixed")), "repeats-shared")
     whole = shared.where("not mixed").select("row", F.col("start").alias("first"), (F.col("start") + F.col("windows") - 1).alias("last"))
     mixed = shared.where("mixed")
