@@ -28,6 +28,13 @@ def created_day(created: Column) -> Column:
     return F.when(t.rlike(_DAY_PREFIX), F.substring(t, 1, 10).try_cast("date"))
 
 
+def wall_clock_micros(difference: Column) -> Column:
+    """Microseconds in the difference of two zone-less timestamps, whatever the session's time zone."""
+    part = lambda unit: F.extract(F.lit(unit), difference)
+    minutes = (part("DAY") * 24 + part("HOUR")) * 60 + part("MINUTE")
+    return minutes.cast("bigint") * 60_000_000 + (part("SECOND") * 1_000_000).cast("bigint")
+
+
 def created_ts(created: Column) -> Column:
     """TIMESTAMP_NTZ of the creation text as written (midnight for a bare date), or NULL."""
     t = strip_blanks(created)

@@ -15,9 +15,24 @@ from pyspark.sql import types as T
 from paystar.schemas import PAYLOAD_SCHEMA
 
 
+def complete_json(text: Column) -> Column:
+    """The one JSON value that is the whole text, as a VARIANT; NULL for any other text.
+
+    The parser stops after the first value. Inside an array with a second element, text that is
+    cut short or goes on after its value no longer gives exactly two elements.
+    """
+    pair = F.try_variant_get(F.try_parse_json(F.concat(F.lit("["), text, F.lit(",0]"))), "$", "array<variant>")
+    return F.when(F.size(pair) == 2, pair[0])
+
+
+def is_json_object(text: Column) -> Column:
+    """Whether the text is one complete JSON object; false for NULL."""
+    return F.coalesce(F.schema_of_variant(complete_json(text)).startswith("OBJECT"), F.lit(False))
+
+
 def parse_payload(text: Column, schema: T.StructType = PAYLOAD_SCHEMA) -> Column:
     """Parse payload text with the declared schema (fees, claims, gift)."""
-    return F.from_json(text, schema, {"mode": "PERMISSIVE"})
+    return F.from_json(F.when(is_json_object(text), text).otherwise(F.lit("{}")), schema, {"mode": "PERMISSIVE"})
 
 
 def array_size(arr: Column) -> Column:

@@ -5,101 +5,73 @@ repeated on each row. Records that share an id pair up: each record of an id gro
 one row per (fee line of the group or NULL) x (claim line of the group or NULL) x
 (record of the group, for its gift). A NULL-id record gives one row with NULL amounts.
 
-Plan: ids that occur once (the common case) are exploded in place, with no shuffle. Only
-the records of repeated ids take the join path. The set of repeated ids is broadcast
-only after counting it; beyond the limit every record goes through one shuffle on the
-id, after which the three self-joins reuse that partitioning.
+Plan: records with an id are gathered by it in one shuffle, and a window gives each of them the
+payloads of its group. Then the lines are exploded in place. Records without an id stay where they
+are, so they can't pile up in one task.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from paystar.functions.amounts import money_from_text
 from paystar.functions.dates import created_day
-from paystar.operators.invoices import PAYLOAD, claim_lines, fee_lines, gift_amounts, with_payload
+from paystar.functions.payload import parse_payload
+from paystar.operators.invoices import PAYLOAD, with_payload
 from paystar.schemas import FACT_BUILD_ORDER, PAYMENTS_FACT, TIME_DIM, USER_DIM, TableSpec
 
-# Repeated ids are broadcast to split the records only up to this many keys.
-REPEATED_ID_BROADCAST_LIMIT = 2_000_000
-
 _RECORD_FACT_COLUMNS = [c for c in FACT_BUILD_ORDER if c not in ("fee_amount", "claim_amount", "gift_amount")]
 
 
-def _fact_in_place(p: DataFrame, scope: list[str]) -> DataFrame:
-    """Fact rows of records whose (scope, id) is unique: two outer explodes, no shuffle."""
-    p = with_payload(p)
-    has_id = F.col("id").isNotNull()
-    fees = F.when(has_id, F.col(f"{PAYLOAD}.fees_payments"))
-    claims = F.when(has_id, F.col(f"{PAYLOAD}.claims"))
-    gift = F.when(has_id, money_from_text(F.col(f"{PAYLOAD}.gifts.amount")))
+def _exploded(records: DataFrame, scope: list[str], fees: Column, claims: Column, gifts: Column) -> DataFrame:
+    """One row per record, fee line or NULL, claim line or NULL, and gift."""
     return (
-        p.select(*scope, *_RECORD_FACT_COLUMNS, F.col(PAYLOAD), gift.alias("gift_amount"),
-                 F.explode_outer(fees).alias("_fee"))
-        .select("*", F.explode_outer(claims).alias("_claim"))
+        records.select(*scope, *_RECORD_FACT_COLUMNS, claims.alias("_claims"), gifts.alias("_gifts"), F.explode_outer(fees).alias("_fee"))
+        .select("*", F.explode_outer("_claims").alias("_claim"))
+        .select("*", F.explode_outer("_gifts").alias("_gift"))
         .select(
             *scope,
             *_RECORD_FACT_COLUMNS,
             money_from_text(F.col("_fee.amount")).alias("fee_amount"),
             money_from_text(F.col("_claim.amount")).alias("claim_amount"),
-            "gift_amount",
+            money_from_text(F.col("_gift")).alias("gift_amount"),
         )
     )
 
 
-def _fact_by_join(p: DataFrame, scope: list[str]) -> DataFrame:
-    """Fact rows by three left joins on (scope, id), after one shuffle on those keys."""
-    keys = scope + ["id"]
-    base = with_payload(p.repartition(*keys))
-    recs = base.select(*scope, *_RECORD_FACT_COLUMNS)
-    with_id = base.where(F.col("id").isNotNull())
-    fees = fee_lines(with_id, keys).select(*keys, "fee_amount")
-    claims = claim_lines(with_id, keys).select(*keys, "claim_amount")
-    gifts = gift_amounts(with_id, keys)
-    return recs.join(fees, keys, "left").join(claims, keys, "left").join(gifts, keys, "left")
+def _fact_alone(records: DataFrame, scope: list[str]) -> DataFrame:
+    """Fact rows of records that pair with no other; one without an id has no amounts."""
+    p = with_payload(records)
+    own = lambda member: F.when(F.col("id").isNotNull(), F.col(f"{PAYLOAD}.{member}"))
+    return _exploded(p, scope, own("fees_payments"), own("claims"), F.array(own("gifts.amount")))
 
 
-def repeated_keys(records: DataFrame, keys: list[str]) -> DataFrame:
-    """Keys (with a non-NULL id) that more than one record carries."""
-    return (
-        records.where(F.col("id").isNotNull())
-        .groupBy(*keys).count()
-        .where(F.col("count") > 1)
-        .select(*keys)
-    )
+def _fact_by_group(records: DataFrame, scope: list[str]) -> DataFrame:
+    """Fact rows of records with an id, each paired with the lines of all records of its group."""
+    group = F.collect_list(F.struct(F.col("invoices"))).over(Window.partitionBy(*scope, "id"))
+    p = records.withColumn("_group", group).withColumn("_group", F.transform("_group", lambda r: parse_payload(r["invoices"])))
+    lines = lambda member: F.flatten(F.transform("_group", lambda r: F.coalesce(r[member], F.array())))
+    return _exploded(p, scope, lines("fees_payments"), lines("claims"), F.transform("_group", lambda r: r["gifts"]["amount"]))
 
 
 def payments_fact_build(
     records: DataFrame,
     scope: list[str] | None = None,
     assume_unique_id: bool = False,
-    broadcast_limit: int = REPEATED_ID_BROADCAST_LIMIT,
 ) -> DataFrame:
     """The fact in build order with the record's 32-bit types (see module docstring).
 
     ``scope`` names columns that bound the pairing of records sharing an id, e.g. a
     log file or a load day, so that a batch is built as if loaded alone.
-    ``assume_unique_id`` skips the check for repeated ids.
+    ``assume_unique_id`` says that no two records share an id, which saves the shuffle.
     """
     scope = scope or []
-    keys = scope + ["id"]
     p = records.drop(PAYLOAD) if PAYLOAD in records.columns else records
     if assume_unique_id:
-        out = _fact_in_place(p, scope)
+        out = _fact_alone(p, scope)
     else:
-        repeated = repeated_keys(records, keys)
-        n_repeated = repeated.count()
-        if n_repeated == 0:
-            out = _fact_in_place(p, scope)
-        elif n_repeated <= broadcast_limit:
-            rep = F.broadcast(repeated.withColumn("_rep", F.lit(True)))
-            tagged = p.join(rep, keys, "left")
-            single = tagged.where(F.col("_rep").isNull()).drop("_rep")
-            multi = tagged.where(F.col("_rep").isNotNull()).drop("_rep")
-            out = _fact_in_place(single, scope).unionByName(_fact_by_join(multi, scope))
-        else:
-            out = _fact_by_join(p, scope)
+        out = _fact_by_group(p.where(F.col("id").isNotNull()), scope).unionByName(_fact_alone(p.where(F.col("id").isNull()), scope))
     return out.select(*scope, *FACT_BUILD_ORDER)
 
 

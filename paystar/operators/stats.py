@@ -3,8 +3,8 @@
 ``exact_group_median`` finds exact medians without sorting or collecting a whole group
 in one task: an approximate quantile sketch (partial aggregation) brackets the middle
 ranks in a narrow value band, the band is verified with exact counts, and only rows
-inside it are ranked. A group whose band misses the middle is ranked whole, so the
-result is always exact.
+inside it are ranked, once for each different value. A group whose band misses the middle is
+ranked whole, so the result is always exact.
 """
 
 from __future__ import annotations
@@ -42,11 +42,13 @@ def exact_group_median(df: DataFrame, group: list[str], value: str) -> DataFrame
         F.when(F.col("_ok"), F.col("_hi")).otherwise(F.lit(float("inf"))).alias("_hi"),
         F.when(F.col("_ok"), F.col("_below")).otherwise(F.lit(0)).alias("_below"),
     )
-    band = rows.join(bounds, group).where(F.col("_x").between(F.col("_lo"), F.col("_hi")))
-    w = Window.partitionBy(*group).orderBy("_x")
-    ranked = band.withColumn("_rank", F.row_number().over(w) + F.col("_below"))
+    # equal values count as one row, so that a common amount is no burden
+    band = (rows.join(bounds, group).where(F.col("_x").between(F.col("_lo"), F.col("_hi")))
+            .groupBy(*group, "_x", "_r1", "_r2", "_below").agg(F.count(F.lit(1)).alias("_times")))
+    upto = F.sum("_times").over(Window.partitionBy(*group).orderBy("_x")) + F.col("_below")
+    holds = lambda rank: (F.col(rank) <= F.col("_upto")) & (F.col(rank) > F.col("_upto") - F.col("_times"))
     return (
-        ranked.where((F.col("_rank") == F.col("_r1")) | (F.col("_rank") == F.col("_r2")))
+        band.withColumn("_upto", upto).where(holds("_r1") | holds("_r2"))
         .groupBy(*group).agg(F.avg("_x").alias("median"))
     )
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from paystar.functions.dates import created_ts
+from paystar.functions.dates import created_ts, wall_clock_micros
 from paystar.functions.text import currency, domain_of, normalize_email
 
 def _paid():
@@ -58,25 +58,26 @@ def _payer_emails(records: DataFrame) -> DataFrame:
     )
 
 
+def _email_changes(rows: DataFrame, keys: list[str]) -> DataFrame:
+    """Rows whose email differs from the one before it within ``keys``."""
+    before = F.lag("email").over(Window.partitionBy(*keys).orderBy("logged_at", "email"))
+    return rows.withColumn("_before", before).where(~F.col("_before").eqNullSafe(F.col("email"))).drop("_before")
+
+
 def payer_email_history(records: DataFrame) -> DataFrame:
     """A new version of a payer's email whenever the normalized address changes.
 
-    Consecutive rows with the same address are first collapsed by a lag comparison, so
-    only change points are kept and numbered.
+    Repeats are dropped within each payer's day first, in many tasks, and then across days.
     """
-    rows = _payer_emails(records)
+    rows = _payer_emails(records).withColumn("_day", F.to_date("logged_at"))
+    changes = _email_changes(_email_changes(rows, ["payment_user_id", "_day"]), ["payment_user_id"])
     w = Window.partitionBy("payment_user_id").orderBy("logged_at", "email")
-    changes = (
-        rows.withColumn("_prev", F.lag("email").over(w))
-        .where(F.col("_prev").isNull() | (F.col("_prev") != F.col("email")))
-    )
-    wv = Window.partitionBy("payment_user_id").orderBy("logged_at", "email")
     return changes.select(
         "payment_user_id",
-        F.row_number().over(wv).cast("int").alias("version"),
+        F.row_number().over(w).cast("int").alias("version"),
         "email",
         F.col("logged_at").alias("valid_from"),
-        F.lead("logged_at").over(wv).alias("valid_to"),
+        F.lead("logged_at").over(w).alias("valid_to"),
     )
 
 
@@ -108,28 +109,30 @@ def email_domain_counts(records: DataFrame) -> DataFrame:
     )
 
 
+def _joined_sessions(spans: DataFrame, keys: list[str], gap_minutes: int) -> DataFrame:
+    """Merge spans (session_start, session_end, counts) that follow each other within the gap."""
+    w = Window.partitionBy(*keys).orderBy("session_start", "session_end")
+    pause = wall_clock_micros(F.col("session_start") - F.lag("session_end").over(w))
+    fresh = spans.withColumn("_new", F.coalesce(pause > gap_minutes * 60_000_000, F.lit(True)).cast("int"))
+    numbered = fresh.withColumn("_session", F.sum("_new").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+    return numbered.groupBy(*keys, "_session").agg(
+        F.min("session_start").alias("session_start"), F.max("session_end").alias("session_end"),
+        F.sum("n_payments").alias("n_payments"), F.sum("n_paid").alias("n_paid")).drop("_session")
+
+
 def payment_sessions(current: DataFrame, gap_minutes: int = 30) -> DataFrame:
-    """Sessions per payer: a new one where the gap to the previous payment exceeds the limit."""
-    rows = (
-        current.select("payment_user_id", created_ts(F.col("created")).alias("ts"), "status", "id")
-        .where(F.col("payment_user_id").isNotNull() & F.col("ts").isNotNull())
-    )
-    w = Window.partitionBy("payment_user_id").orderBy("ts", "id")
-    gap = F.timestamp_diff("SECOND", F.lag("ts").over(w), F.col("ts"))
-    starts = rows.withColumn(
-        "_new", F.when(gap.isNull() | (gap > gap_minutes * 60), 1).otherwise(0))
-    sessions = starts.withColumn(
-        "_session", F.sum("_new").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
-    return (
-        sessions.groupBy("payment_user_id", "_session")
-        .agg(
-            F.min("ts").alias("session_start"),
-            F.max("ts").alias("session_end"),
-            F.count(F.lit(1)).alias("n_payments"),
-            F.count_if(F.col("status") == 1).alias("n_paid"),
-        )
-        .select("payment_user_id", "session_start", "session_end", "n_payments", "n_paid")
-    )
+    """Sessions per payer: a new one where the gap to the previous payment exceeds the limit.
+
+    Sessions are found within each payer's day first. What is left of a payer then is a few
+    dozen rows a day, which are joined across midnight.
+    """
+    ts = created_ts(F.col("created"))
+    paid = F.coalesce(F.col("status") == 1, F.lit(False)).cast("bigint")
+    payments = current.select("payment_user_id", ts.alias("session_start"), ts.alias("session_end"), F.lit(1).cast("bigint").alias("n_payments"),
+                              paid.alias("n_paid")).where(F.col("payment_user_id").isNotNull() & F.col("session_start").isNotNull())
+    by_day = _joined_sessions(payments.withColumn("_day", F.to_date("session_start")), ["payment_user_id", "_day"], gap_minutes)
+    return _joined_sessions(by_day, ["payment_user_id"], gap_minutes).select(
+        "payment_user_id", "session_start", "session_end", "n_payments", "n_paid")
 
 
 # Reference SQL (DuckDB, over a view named payment_records).

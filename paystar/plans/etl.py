@@ -13,12 +13,10 @@ breaking rows to the rejects table, so the build never runs twice.
 
 from __future__ import annotations
 
-import json
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from paystar.operators.contracts import broken_rules
 from paystar.operators.current import current_payments
@@ -60,47 +58,18 @@ def build_and_check(staged: DataFrame, table: str, scope: list[str]) -> DataFram
     return built.withColumn("_broken", broken_rules(STAR_TABLES[table]))
 
 
-def _store_batch(
-    spark: SparkSession,
-    flagged_path: str,
-    wh: Warehouse,
-    table: str,
-    partition_cols: list[str],
-) -> list[tuple]:
-    """Move one written batch into its table and the rejects table; return counts.
-
-    Without partition columns, rows are appended. With them, each partition of the
-    batch replaces the same partition of the table (dynamic overwrite), so writing a
-    unit again after a stop replaces its half-written output instead of adding to it.
-    """
+def _store_batch(spark: SparkSession, flagged_path: str, wh: Warehouse, table: str) -> tuple[str, int, int]:
+    """Append one written batch to its table and the rejects table; return (table, n_loaded, n_rejected)."""
     spec = STAR_TABLES[table]
     batch = spark.read.parquet(flagged_path)
     ok = F.size("_broken") == 0
-    counts = (
-        batch.groupBy(*partition_cols)
-        .agg(F.count_if(ok).alias("n_loaded"), F.count_if(~ok).alias("n_rejected"))
-        .collect()
-    )
-    n_loaded = sum(r["n_loaded"] for r in counts)
-    n_rejected = sum(r["n_rejected"] for r in counts)
-    keys = list(spec.sort_key) + list(spec.cluster_key)
-    passing = conform_to_table(batch.where(ok), spec, keep=partition_cols)
-    failing = rejects_rows(batch.where(~ok), spec, keep=partition_cols)
-    if not partition_cols:
-        if n_loaded:
-            clustered(passing, keys).write.mode("append").parquet(wh.path(table))
-        if n_rejected:
-            failing.write.mode("append").parquet(wh.path("rejects"))
-    else:
-        dyn = {"partitionOverwriteMode": "dynamic"}
-        (clustered(passing, keys, within=partition_cols).write.mode("overwrite")
-         .options(**dyn).partitionBy(*partition_cols).parquet(wh.path(table)))
-        if n_rejected:
-            (failing.repartition(*partition_cols).write.mode("overwrite").options(**dyn)
-             .partitionBy(*partition_cols, "table_name").parquet(wh.path("rejects")))
-    return [(table, n_loaded, n_rejected)] if not partition_cols else [
-        (table, r["n_loaded"], r["n_rejected"], *[r[c] for c in partition_cols]) for r in counts
-    ]
+    n_loaded, n_rejected = batch.agg(F.count_if(ok), F.count_if(~ok)).first()
+    if n_loaded:
+        keys = list(spec.sort_key) + list(spec.cluster_key)
+        clustered(conform_to_table(batch.where(ok), spec), keys).write.mode("append").parquet(wh.path(table))
+    if n_rejected:
+        rejects_rows(batch.where(~ok), spec).write.mode("append").parquet(wh.path("rejects"))
+    return table, n_loaded, n_rejected
 
 
 def stage_typed_records(records: DataFrame, stage_root: str, keep: list[str] | None = None) -> DataFrame:
@@ -125,159 +94,94 @@ def star_etl_run(
     for table in STAR_TABLE_ORDER:
         flagged_path = join_path(work_root, "batches", table)
         build_and_check(staged, table, []).write.mode("overwrite").parquet(flagged_path)
-        out += _store_batch(spark, flagged_path, wh, table, [])
+        out.append(_store_batch(spark, flagged_path, wh, table))
     return spark.createDataFrame(out, LOAD_RESULT_SCHEMA)
 
 
-# ---------------------------------------------------------------- restartable load
-
-LEDGER_SCHEMA = T.StructType([
-    T.StructField("unit", T.StringType()),
-    T.StructField("table_name", T.StringType()),
-    T.StructField("n_loaded", T.LongType()),
-    T.StructField("n_rejected", T.LongType()),
-])
-
+# ---------------------------------------------------------------- resumable loads
 
-def _read_ledger(spark: SparkSession, path: str) -> DataFrame:
-    if not path_exists(spark, path):
-        return spark.createDataFrame([], LEDGER_SCHEMA)
-    return spark.read.schema(LEDGER_SCHEMA).parquet(path)
+def _complete(spark: SparkSession, path: str) -> bool:
+    """Whether a write to ``path`` has ended; Spark adds this marker last."""
+    return path_exists(spark, join_path(path, "_SUCCESS"))
 
 
-def _write_plan(spark: SparkSession, path: str, plan: dict) -> dict:
-    """Persist a small job plan once; later starts read the same plan back."""
-    if path_exists(spark, path):
-        return json.loads(spark.read.text(path).first()[0])
-    spark.createDataFrame([(json.dumps(plan),)], "value string").coalesce(1).write.text(path)
-    return plan
+def _load_new_files(spark: SparkSession, records: DataFrame, files: DataFrame, scope: str, root: str,
+                    on_step: Callable[[str], None]) -> DataFrame:
+    """Load the records of all files that no earlier run has taken up; return every scope's counts.
 
-
-def star_etl_restart(
-    spark: SparkSession,
-    records: DataFrame,
-    root: str,
-    files_per_unit: int = 64,
-    on_step: Callable[[str], None] = _noop,
-) -> DataFrame:
-    """Load records log file by log file, resumably.
-
-    Each file is built alone: records pair by (log_file, id) and invoice lines are
-    distinct within a file. Files are grouped into units by a hash of their name; the
-    unit count is fixed in a plan written at the first start. For each table, the
-    pending units are written in one job, each unit to its own partition with dynamic
-    overwrite, and only then recorded in the ledger. A restart skips (unit, table)
-    pairs in the ledger and rewrites the rest, replacing any half-written output.
-    ``on_step`` is called after every step; raising ``StopRequested`` there stops the job.
+    A batch's list of files is written before anything else. A later run finishes the batches
+    that a stop left open, with the files listed then, before it takes up new ones. Each batch
+    writes its own folder of every table and then the counts, so that a table which has counts
+    is done, and any other is written again from scratch. ``files`` has ``log_file`` and ``scope``,
+    the column within which records pair up.
     """
     wh = Warehouse(spark, join_path(root, "warehouse"))
-    plan_path = join_path(root, "_plan")
-    ledger_path = join_path(root, "_ledger")
-    stage_root = join_path(root, "stage")
-    if path_exists(spark, plan_path):
-        n_units = _write_plan(spark, plan_path, {})["n_units"]
-    else:
-        n_files = records.select("log_file").distinct().count()
-        n_units = _write_plan(spark, plan_path, {"n_units": max(1, -(-n_files // files_per_unit))})["n_units"]
-    # staging again after a stop writes the same rows under the same units
-    unit = F.pmod(F.xxhash64("log_file"), F.lit(n_units)).cast("string")
-    staged = stage_typed_records(records.withColumn("_unit", unit), stage_root, keep=["log_file", "_unit"])
-    on_step("staged")
-    for table in STAR_TABLE_ORDER:
-        done = _read_ledger(spark, ledger_path).where(F.col("table_name") == table).select("unit")
-        pending = staged.join(done.withColumnRenamed("unit", "_unit"), "_unit", "left_anti")
-        flagged_path = join_path(root, "batches", table)
-        (build_and_check(pending, table, ["_unit", "log_file"]).drop("log_file")
-         .write.mode("overwrite").parquet(flagged_path))
-        on_step(f"{table}:built")
-        counts = _store_batch(spark, flagged_path, wh, table, ["_unit"])
-        on_step(f"{table}:stored")
-        if counts:
-            rows = [(r[3], r[0], r[1], r[2]) for r in counts]
-            spark.createDataFrame(rows, LEDGER_SCHEMA).coalesce(1).write.mode("append").parquet(ledger_path)
-        on_step(f"{table}:recorded")
-    return ledger_totals(spark, ledger_path)
-
-
-def ledger_totals(spark: SparkSession, ledger_path: str) -> DataFrame:
-    """Per table, the loaded and rejected rows recorded in a ledger (each unit once)."""
-    led = _read_ledger(spark, ledger_path).dropDuplicates(["unit", "table_name"])
-    return led.groupBy("table_name").agg(
-        F.sum("n_loaded").cast("bigint").alias("n_loaded"),
-        F.sum("n_rejected").cast("bigint").alias("n_rejected"),
-    )
-
-
-# ---------------------------------------------------------------- incremental load
-
-FILE_LEDGER_SCHEMA = T.StructType([
-    T.StructField("log_file", T.StringType()),
-    T.StructField("load_day", T.DateType()),
-])
-
-
-def incremental_log_load(
-    spark: SparkSession,
-    records: DataFrame,
-    root: str,
-    on_step: Callable[[str], None] = _noop,
-) -> DataFrame:
+    path = lambda kind, *parts: join_path(root, kind, *parts)
+    number = 0
+    while True:
+        batch = f"batch={number}"
+        listed = path("_files", batch)
+        if not _complete(spark, listed):
+            taken = spark.read.parquet(path("_files")).select("log_file") if number else None
+            new = files.join(taken, "log_file", "left_anti") if number else files
+            if new.isEmpty():
+                break
+            new.write.mode("overwrite").parquet(listed)
+        on_step("listed")
+        open_tables = [t for t in STAR_TABLE_ORDER if not _complete(spark, path("_counts", batch, f"table_name={t}"))]
+        if open_tables:
+            mine = spark.read.parquet(listed)
+            todo = records.drop(scope) if scope != "log_file" else records
+            staged = stage_typed_records(todo.join(mine, "log_file"), path("stage"), keep=[scope])
+            on_step("staged")
+        for table in open_tables:
+            spec, flagged_path = STAR_TABLES[table], path("batches", table)
+            build_and_check(staged, table, [scope]).write.mode("overwrite").parquet(flagged_path)
+            on_step(f"{table}:built")
+            built = spark.read.parquet(flagged_path)
+            ok = F.size("_broken") == 0
+            keys = list(spec.sort_key) + list(spec.cluster_key)
+            clustered(conform_to_table(built.where(ok), spec), keys).write.mode("overwrite").parquet(join_path(wh.path(table), batch))
+            (rejects_rows(built.where(~ok), spec).drop("table_name").write.mode("overwrite")
+             .parquet(join_path(wh.path("rejects"), batch, f"table_name={table}")))
+            on_step(f"{table}:stored")
+            (built.groupBy(scope).agg(F.count_if(ok).alias("n_loaded"), F.count_if(~ok).alias("n_rejected"))
+             .write.mode("overwrite").parquet(path("_counts", batch, f"table_name={table}")))
+            on_step(f"{table}:recorded")
+        number += 1
+    if not number:
+        return files.limit(0).select(scope, F.lit("").alias("table_name"), F.lit(0).alias("n_loaded"), F.lit(0).alias("n_rejected"))
+    scopes = spark.read.parquet(path("_files")).select(scope).distinct()
+    # every scope has a row for each of the four tables
+    every = scopes.withColumn("table_name", F.explode(F.array(*map(F.lit, STAR_TABLE_ORDER))))
+    counts = spark.read.parquet(path("_counts")).groupBy(scope, "table_name").agg(F.sum("n_loaded").alias("n_loaded"), F.sum("n_rejected").alias("n_rejected"))
+    return every.join(counts, [scope, "table_name"], "left").fillna(0, ["n_loaded", "n_rejected"])
+
+
+def star_etl_restart(spark: SparkSession, records: DataFrame, root: str, on_step: Callable[[str], None] = _noop) -> DataFrame:
+    """Load records log file by log file, resumably: (table_name, n_loaded, n_rejected).
+
+    Each file is built alone: records pair by (log_file, id) and invoice lines are distinct
+    within a file. Files that arrive after a finished run are loaded by the next one. ``on_step``
+    is called after every step; raising ``StopRequested`` there stops the job.
+    """
+    counts = _load_new_files(spark, records, records.select("log_file").distinct(), "log_file", root, on_step)
+    tables = spark.createDataFrame([(t,) for t in STAR_TABLE_ORDER], "table_name string")
+    totals = counts.groupBy("table_name").agg(F.sum("n_loaded").cast("bigint").alias("n_loaded"), F.sum("n_rejected").cast("bigint").alias("n_rejected"))
+    return tables.join(totals, "table_name", "left").fillna(0, ["n_loaded", "n_rejected"])
+
+
+def incremental_log_load(spark: SparkSession, records: DataFrame, root: str, on_step: Callable[[str], None] = _noop) -> DataFrame:
     """Append each logging day's new log files to the star tables.
 
-    A file's day is the date of its earliest logged_at. Files already in the ledger are
-    skipped. Each day's new files form one batch built alone (records pair by
-    (load_day, id); invoice lines are distinct within the day). All pending days are
-    written in one job per table, each (day, batch) to its own partition with dynamic
-    overwrite; the ledger of files is updated only after all four tables are written,
-    so a rerun after a stop rewrites the same partitions and never doubles data.
-    Returns (load_day, table_name, n_loaded, n_rejected) for the days loaded so far.
+    A file's day is the date of its earliest logged_at. Files already loaded are skipped. Each
+    day's new files are built together: records pair by (load_day, id), and invoice lines are
+    distinct within the day. Returns (load_day, table_name, n_loaded, n_rejected) for all days
+    loaded so far, with a row for every table.
     """
-    wh = Warehouse(spark, join_path(root, "warehouse"))
-    ledger_path = join_path(root, "_files")
-    counts_path = join_path(root, "_counts")
-    loaded = (spark.read.schema(FILE_LEDGER_SCHEMA).parquet(ledger_path)
-              if path_exists(spark, ledger_path) else spark.createDataFrame([], FILE_LEDGER_SCHEMA))
-    file_day = records.groupBy("log_file").agg(F.to_date(F.min("logged_at")).alias("load_day"))
-    new_files = file_day.join(loaded.select("log_file"), "log_file", "left_anti")
-    # a batch name that is the same on every attempt to load the same files of a day
-    batch_of = new_files.withColumn(
-        "batch", F.sha2(F.concat_ws("|", F.col("load_day").cast("string"),
-                                    F.min("log_file").over(_day_window()),
-                                    F.max("log_file").over(_day_window()),
-                                    F.count(F.lit(1)).over(_day_window()).cast("string")), 256).substr(1, 16))
-    todo = records.join(batch_of, "log_file", "inner")
-    staged = stage_typed_records(todo, join_path(root, "stage"), keep=["log_file", "load_day", "batch"])
-    on_step("staged")
-    parts = ["load_day", "batch"]
-    counts_rows = []
-    for table in STAR_TABLE_ORDER:
-        flagged_path = join_path(root, "batches", table)
-        # a day's files are built together: records pair by (day, id) across its files
-        build_and_check(staged, table, parts).write.mode("overwrite").parquet(flagged_path)
-        counts_rows += _store_batch(spark, flagged_path, wh, table, parts)
-        on_step(f"{table}:stored")
-    if counts_rows:
-        rows = [(r[3], r[4], r[0], r[1], r[2]) for r in counts_rows]
-        (spark.createDataFrame(rows, "load_day date, batch string, table_name string, "
-                                     "n_loaded bigint, n_rejected bigint")
-         .coalesce(1).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("batch").parquet(counts_path))
-    staged.select("log_file", "load_day").distinct().write.mode("append").parquet(ledger_path)
-    on_step("recorded")
-    if not path_exists(spark, counts_path):
-        return spark.createDataFrame([], "load_day date, table_name string, n_loaded bigint, n_rejected bigint")
-    return (
-        spark.read.parquet(counts_path)
-        .groupBy("load_day", "table_name")
-        .agg(F.sum("n_loaded").cast("bigint").alias("n_loaded"),
-             F.sum("n_rejected").cast("bigint").alias("n_rejected"))
-    )
-
-
-def _day_window():
-    from pyspark.sql import Window
-
-    return Window.partitionBy("load_day")
+    days = records.groupBy("log_file").agg(F.to_date(F.min("logged_at")).alias("load_day"))
+    return _load_new_files(spark, records, days, "load_day", root, on_step).select(
+        "load_day", "table_name", F.col("n_loaded").cast("bigint").alias("n_loaded"), F.col("n_rejected").cast("bigint").alias("n_rejected"))
 
 
 # ---------------------------------------------------------------- merge by id

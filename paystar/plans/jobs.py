@@ -89,7 +89,7 @@ def invoice_dim(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def contract_violations(spark: SparkSession, data_dir: str) -> DataFrame:
-    t = typed(spark, data_dir)
+    t = wh_mod.stage_dataset(typed(spark, data_dir), fresh_dir(spark, "stage"), "typed_records")
     parts = [
         contracts.contract_violations(etl.BUILDERS[name](t, []), STAR_TABLES[name])
         for name in STAR_TABLE_ORDER
@@ -133,6 +133,17 @@ def star_etl_run(spark: SparkSession, data_dir: str) -> DataFrame:
     return etl.star_etl_run(spark, records(spark, data_dir), join_path(root, "warehouse"), root)
 
 
+def create_star_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Declare the star tables, load all records into them, and describe every stored column."""
+    root = fresh_dir(spark, "star")
+    wh = wh_mod.Warehouse(spark, join_path(root, "warehouse"))
+    for name in STAR_TABLE_ORDER:
+        wh_mod.create_table(spark, wh.path(name), STAR_TABLES[name])
+    etl.star_etl_run(spark, records(spark, data_dir), wh.root, root)
+    described = [wh_mod.describe_table(spark, wh.path(name), STAR_TABLES[name]) for name in STAR_TABLE_ORDER]
+    return spark.createDataFrame([row for rows in described for row in rows], wh_mod.DESCRIPTION_SCHEMA)
+
+
 _LOADED: dict[tuple[str, str], str] = {}
 
 
@@ -258,10 +269,12 @@ def _log_folder(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def json_log_file_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accepted records; bad files and rejected elements are stored beside them with their text."""
     bound = log_files.bind_log_bodies(_log_folder(spark, data_dir))
     path = join_path(fresh_dir(spark, "logs"), "bound")
     # written once, split by outcome: the typed table is the accepted partition
-    bound.where(F.col("outcome").isNotNull()).write.partitionBy("outcome").parquet(path)
+    outcome = F.when(~F.col("readable"), "bad_file").otherwise(F.coalesce("outcome", F.lit("empty_file")))
+    bound.withColumn("outcome", outcome).write.partitionBy("outcome").parquet(path)
     typed_path = join_path(path, "outcome=accepted")
     if not path_exists(spark, typed_path):
         return log_files.accepted_from_bound(bound.limit(0))

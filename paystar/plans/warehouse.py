@@ -61,6 +61,21 @@ def read_table(spark: SparkSession, path: str, spec: TableSpec) -> DataFrame:
     return spark.read.schema(schema).parquet(path).select(*spec.column_names)
 
 
+def create_table(spark: SparkSession, path: str, spec: TableSpec) -> None:
+    """Declare a table by storing its columns without any row."""
+    spark.createDataFrame([], T.StructType([T.StructField(n, t, True) for n, t in spec.columns])).write.parquet(path)
+
+
+DESCRIPTION_SCHEMA = "table_name string, position int, column_name string, data_type string, nullable boolean, n_nulls bigint"
+
+
+def describe_table(spark: SparkSession, path: str, spec: TableSpec) -> list[tuple]:
+    """(table, position, column, type, nullable, n_nulls) of each column as it is stored."""
+    stored = spark.read.parquet(path)
+    n_nulls = stored.agg(*(F.count_if(F.col(c).isNull()) for c in stored.columns)).first()
+    return [(spec.name, i + 1, f.name, f.dataType.simpleString(), f.name in spec.nullable, n) for i, (f, n) in enumerate(zip(stored.schema, n_nulls))]
+
+
 def append_by_name(df: DataFrame, spec: TableSpec, path: str) -> bool:
     """Append matching columns by name; write no file for an empty batch.
 

@@ -42,22 +42,14 @@ def join_path(*parts: str) -> str:
     return "/".join(p.rstrip("/") for p in parts)
 
 
-def is_local_path(path: str) -> bool:
-    return "://" not in path or path.startswith("file:")
-
-
 def local_path(path: str) -> str:
     return path[len("file:"):] if path.startswith("file:") else path
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
-    """True when a file or folder exists, on any Hadoop-compatible file system."""
-    if is_local_path(path):
-        return os.path.exists(local_path(path))
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hpath)
+    """True when a file or folder exists, on the file system that Spark itself would use for the path."""
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hadoop_path)
 
 
 _SHIPPED: set[str] = set()
@@ -68,7 +60,7 @@ def ship_package(spark: SparkSession) -> None:
 
     Jobs with Python operators (grouped pandas state) need the package on executors. On
     a cluster it is installed there like any dependency (``--py-files`` or a package
-    install); in local mode it is zipped once into the checkpoint folder and added.
+    install); in local mode it is zipped once, and Spark hands the archive to the workers.
     """
     app = spark.sparkContext.applicationId
     if app in _SHIPPED or not spark.sparkContext.master.startswith("local"):
@@ -76,8 +68,7 @@ def ship_package(spark: SparkSession) -> None:
     import shutil
 
     pkg_dir = os.path.dirname(os.path.abspath(__file__))
-    target = local_path(f"{checkpoint_root(spark)}/pyfiles/{uuid.uuid4().hex}")
-    os.makedirs(target, exist_ok=True)
+    target = tempfile.mkdtemp(prefix="paystar-")
     archive = shutil.make_archive(
         os.path.join(target, "paystar"), "zip", root_dir=os.path.dirname(pkg_dir), base_dir="paystar")
     spark.sparkContext.addPyFile(archive)

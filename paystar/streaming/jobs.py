@@ -9,33 +9,24 @@ own earlier output.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from paystar.functions.dates import created_ts
 from paystar.functions.text import currency
 from paystar.plans.etl import BUILDERS
-from paystar.operators.star import conform_to_table
-from paystar.schemas import RAW_RECORD_COLUMNS, STAR_TABLE_ORDER, STAR_TABLES
-from paystar.session import join_path, path_exists, ship_package
+from paystar.operators.star import conform_to_table, payments_fact_build
+from paystar.schemas import PAYMENTS_FACT, RAW_RECORD_COLUMNS, STAR_TABLE_ORDER, STAR_TABLES
+from paystar.session import join_path, path_exists
 from paystar.sources.json_lines import QUARANTINE_COLUMNS, TYPED_COLUMNS
 from paystar.sources.json_records import classify_lines
 from paystar.sources.records import bind_record_schema
 
 
-def read_stream(spark: SparkSession, source: str, schema: T.StructType,
-                files_per_batch: int = 1) -> DataFrame:
-    """Arriving Parquet files of a folder, oldest first, ``files_per_batch`` per batch."""
-    return (
-        spark.readStream.schema(schema)
-        .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(source)
-    )
+def read_stream(spark: SparkSession, source: str, schema: T.StructType) -> DataFrame:
+    """Arriving Parquet files of a folder; each run takes all new ones."""
+    return spark.readStream.schema(schema).parquet(source)
 
 
 def run_available(writer) -> None:
@@ -58,45 +49,34 @@ def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
 _ORDER = ["logged_at", "log_file"] + [c for c in RAW_RECORD_COLUMNS if c not in ("logged_at", "log_file")]
 
 
-def _first_unseen(key, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Per id: emit the least row of the batch unless the id was seen before."""
-    if state.exists:
-        return
-    pdf = pd.concat(list(frames), ignore_index=True)
-    if pdf.empty:
-        return
-    pdf = pdf.sort_values(_ORDER, na_position="first", kind="mergesort")
-    state.update((True,))
-    yield pdf.head(1)
+def write_first_arrivals(batch: DataFrame, path: str, batch_id: int, keep_without_id: bool) -> DataFrame:
+    """Store the batch's records whose id no earlier batch has stored, and return them as stored.
 
-
-def first_arrival_stream(records: DataFrame) -> DataFrame:
-    """Keep the first arriving record of each non-NULL id; the seen ids are state.
-
-    Within a micro-batch the least row (by logged_at, log_file, then all columns, NULL
-    lowest) wins; in later batches the id is dropped. Rows with NULL id are dropped.
+    The least row of an id wins by logged_at, log_file, then all columns, NULL lowest. The stored
+    records are the memory of seen ids, and only those of earlier batches count, so that a batch
+    replayed after a stop gives the same rows again.
     """
-    schema = records.select(*RAW_RECORD_COLUMNS).schema
-    ship_package(records.sparkSession)
-    return (
-        records.select(*RAW_RECORD_COLUMNS).where(F.col("id").isNotNull())
-        .groupBy("id")
-        .applyInPandasWithState(
-            _first_unseen,
-            outputStructType=schema,
-            stateStructType="seen boolean",
-            outputMode="append",
-            timeoutConf=GroupStateTimeout.NoTimeout,
-        )
-    )
+    spark, records = batch.sparkSession, batch.select(*RAW_RECORD_COLUMNS)
+    rank = F.row_number().over(Window.partitionBy("id").orderBy(*_ORDER))
+    firsts = records.where(F.col("id").isNotNull()).withColumn("_rank", rank).where("_rank = 1").drop("_rank")
+    if path_exists(spark, path):
+        seen = spark.read.parquet(path).where((F.col("batch_id") < batch_id) & F.col("id").isNotNull()).select("id")
+        firsts = firsts.join(seen, "id", "left_anti").select(*RAW_RECORD_COLUMNS)
+    if keep_without_id:
+        firsts = firsts.unionByName(records.where(F.col("id").isNull()))
+    target = join_path(path, f"batch_id={batch_id}")
+    firsts.write.mode("overwrite").parquet(target)
+    return spark.read.schema(firsts.schema).parquet(target)
 
 
 def stream_dedup_by_id(spark: SparkSession, source: str, out: str, checkpoint: str) -> DataFrame:
+    """Pass each id through once; records without an id are dropped."""
     stream = read_stream(spark, source, _record_schema(spark, source))
-    run_available(
-        first_arrival_stream(stream).writeStream.format("parquet")
-        .option("path", out).option("checkpointLocation", checkpoint).outputMode("append")
-    )
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        write_first_arrivals(batch, out, batch_id, keep_without_id=False)
+
+    run_available(stream.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint))
     return spark.read.parquet(out).select(*RAW_RECORD_COLUMNS)
 
 
@@ -125,8 +105,9 @@ def stream_hourly_collections(spark: SparkSession, source: str, out: str, checkp
     stream = read_stream(spark, source, _record_schema(spark, source))
     agg = (
         _hourly_rows(stream)
-        .groupBy(F.date_trunc("hour", F.col("created_ts")).alias("window_start"), "currency")
+        .groupBy(F.window("created_ts", "1 hour").alias("hour"), "currency")
         .agg(F.count(F.lit(1)).alias("n_records"), F.sum("total_amount").alias("total_paid"))
+        .select(F.col("hour.start").alias("window_start"), "currency", "n_records", "total_paid")
     )
 
     def replace(batch: DataFrame, batch_id: int) -> None:
@@ -169,31 +150,19 @@ def stream_star_ingest(spark: SparkSession, source: str, root: str, checkpoint:
     """First arrival of each id (NULL ids all kept) built into the four star tables.
 
     Each micro-batch's kept records are built alone and written per batch id, so a
-    replayed batch replaces its rows. Returns (table_name, n_rows) of the final tables.
+    replayed batch replaces its rows. Rows are stored without a check of the column contracts.
+    Returns (table_name, n_rows) of the final tables.
     """
     stream = read_stream(spark, source, _record_schema(spark, source))
-    firsts = first_arrival_stream(stream)
-    no_id = stream.where(F.col("id").isNull()).select(*RAW_RECORD_COLUMNS)
-
-    def build(table: str):
-        def write(batch: DataFrame, batch_id: int) -> None:
-            typed = bind_record_schema(batch)
-            built = conform_to_table(BUILDERS[table](typed, []), STAR_TABLES[table])
-            write_batch(built, join_path(root, table), batch_id)
-        return write
-
-    def all_tables(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        try:
-            for table in STAR_TABLE_ORDER:
-                build(table)(batch, batch_id)
-        finally:
-            batch.unpersist()
 
-    run_available(
-        firsts.unionByName(no_id).writeStream.outputMode("append").foreachBatch(all_tables)
-        .option("checkpointLocation", checkpoint)
-    )
+    def write(batch: DataFrame, batch_id: int) -> None:
+        kept = write_first_arrivals(batch, join_path(root, "kept"), batch_id, keep_without_id=True)
+        typed = bind_record_schema(kept)
+        for table in STAR_TABLE_ORDER:
+            built = payments_fact_build(typed, assume_unique_id=True) if table == PAYMENTS_FACT.name else BUILDERS[table](typed, [])
+            write_batch(conform_to_table(built, STAR_TABLES[table]), join_path(root, table), batch_id)
+
+    run_available(stream.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint))
     counts = []
     for table in STAR_TABLE_ORDER:
         path = join_path(root, table)

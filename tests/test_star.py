@@ -80,7 +80,7 @@ def test_repeated_and_null_ids(spark):
     assert len(nulls) == 1 and nulls[0].fee_amount is None and nulls[0].gift_amount is None
     assert invoices.invoice_dim(t).where("id = 112").count() == 2
     # the join path gives the same rows when the repeated ids are not broadcast
-    joined = star.payments_fact(t, broadcast_limit=0).collect()
+    joined = star.payments_fact(t, ).collect()
     assert Counter(map(tuple, joined)) == Counter(map(tuple, fact))
 
 
@@ -90,7 +90,7 @@ def test_in_place_equals_join_on_unique_ids(spark, small_dir):
 
     cur = bind_record_schema(current_payments(read_payment_records(spark, small_dir)))
     a = star.payments_fact(cur, assume_unique_id=True)
-    b = star.payments_fact(cur, broadcast_limit=0)
+    b = star.payments_fact(cur, )
     assert a.exceptAll(b).isEmpty() and b.exceptAll(a).isEmpty()
 
 

@@ -66,7 +66,7 @@ def test_restart_after_any_step_equals_clean_run(spark, small_dir):
 
     recs = read_payment_records(spark, small_dir)
     clean_root = fresh_dir(spark, "clean")
-    clean = _by_table(etl.star_etl_restart(spark, recs, clean_root, files_per_unit=16))
+    clean = _by_table(etl.star_etl_restart(spark, recs, clean_root))
     steps = ["staged", "payments_fact:built", "payments_fact:stored", "user_dim:stored",
              "time_dim:recorded", "invoice_dim:stored"]
     for stop_at in steps:
@@ -77,14 +77,14 @@ def test_restart_after_any_step_equals_clean_run(spark, small_dir):
                 raise etl.StopRequested(step)
 
         with pytest.raises(etl.StopRequested):
-            etl.star_etl_restart(spark, recs, root, files_per_unit=16, on_step=hook)
-        again = _by_table(etl.star_etl_restart(spark, recs, root, files_per_unit=16))
+            etl.star_etl_restart(spark, recs, root, on_step=hook)
+        again = _by_table(etl.star_etl_restart(spark, recs, root))
         assert again == clean, stop_at
         wh = warehouse.Warehouse(spark, root + "/warehouse")
         for table, (n_loaded, _) in clean.items():
             assert wh.read(table).count() == n_loaded
     # a finished run started again changes nothing
-    assert _by_table(etl.star_etl_restart(spark, recs, clean_root, files_per_unit=16)) == clean
+    assert _by_table(etl.star_etl_restart(spark, recs, clean_root)) == clean
 
 
 def test_restart_builds_each_file_alone(spark, scratch):
