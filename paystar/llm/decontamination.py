@@ -27,7 +27,8 @@ def _words(text: str) -> Column:
 
 
 def _shingles(words: Column) -> Column:
-    return F.transform(F.sequence(F.lit(1), F.size(words) - _SHINGLE + 1), lambda i: F.xxhash64(F.slice(words, i, _SHINGLE)))
+    starts = F.when(F.size(words) >= _SHINGLE, F.sequence(F.lit(1), F.size(words) - _SHINGLE + 1)).otherwise(F.array().cast("array<int>"))
+    return F.transform(starts, lambda i: F.xxhash64(F.slice(words, i, _SHINGLE)))
 
 
 def _simhash(shingles: Column) -> Column:

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from paystar.llm.tasks import as_texts, map_batches
 
-_CANDIDATE = re.compile(r"[A-Za-z0-9_+/=.~-]{16,}")
+_CANDIDATE = re.compile(r"[A-Za-z0-9_+/.~-]{16,}={0,2}")
 _ASSIGNED = re.compile(r"[:=]\s*[\"'`]?$")
 
 # words that stand next to secrets, and words that stand next to harmless tokens of the same look
