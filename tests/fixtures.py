@@ -1,4 +1,4 @@
-"""Small payment records built by the tests. Emails and ids are made up for the tests."""
+"""Small payment records for the tests. Emails are made up; the golden rows keep the ids and amounts of real sample payloads."""
 
 from __future__ import annotations
 

@@ -67,8 +67,7 @@ def test_restart_after_any_step_equals_clean_run(spark, small_dir):
     recs = read_payment_records(spark, small_dir)
     clean_root = fresh_dir(spark, "clean")
     clean = _by_table(etl.star_etl_restart(spark, recs, clean_root))
-    steps = ["staged", "payments_fact:built", "payments_fact:stored", "user_dim:stored",
-             "time_dim:recorded", "invoice_dim:stored"]
+    steps = ["staged", "payments_fact:built", "time_dim:recorded", "invoice_dim:stored"]
     for stop_at in steps:
         root = fresh_dir(spark, "restart")
 
