@@ -14,7 +14,7 @@ import re
 import numpy as np
 
 _CUT = re.compile(r" (?=\S)")
-_MOST_WORDS_KEPT = 700_000
+_MOST_WORDS_KEPT = 500_000
 
 
 class WordEncoder:

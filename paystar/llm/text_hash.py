@@ -18,7 +18,7 @@ _BASE = 0x9E3779B97F4A7C15
 _BYTE_VALUES = np.random.default_rng(20).integers(0, 2**63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _PLACE_FACTORS = np.random.default_rng(21).integers(0, 2**63, SHINGLE_WORDS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _SPACE = re.compile(rb"[\x20\x09-\x0D]")
-_BLOCK_BYTES = 1 << 21
+_BLOCK_BYTES = 1 << 20
 
 _powers: list[np.ndarray] = []
 

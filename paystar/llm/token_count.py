@@ -17,7 +17,7 @@ from paystar.llm.merging import PairRanks
 from paystar.llm.tasks import as_texts, map_batches, read_file_bytes
 
 _SPACE = "▁"  # stands for a space inside pieces
-_MOST_WORDS_KEPT = 1_000_000
+_MOST_WORDS_KEPT = 500_000
 
 
 class PieceCounter:
