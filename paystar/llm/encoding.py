@@ -1,24 +1,33 @@
 """Token ids of whole texts from a file of the tokenizers library.
 
-Most words of a corpus repeat, so each task encodes every different word once and joins the
-remembered ids. Texts are cut before a space that a visible character follows. A tokenizer
-whose pre-tokenizer keeps such a space with the next word, or drops it, gives the same ids
-for the parts as for the whole text.
+Most words of a corpus repeat, so each task encodes every different piece of text once and joins
+the remembered ids. Texts are cut only where the pre-tokenizer cuts them as well: around white
+space, and between letters or digits and ASCII punctuation. A space stays with what follows it.
 """
 
 from __future__ import annotations
 
 import os
 import re
+from itertools import accumulate, chain
 
 import numpy as np
 
-_CUT = re.compile(r" (?=\S)")
-_MOST_WORDS_KEPT = 500_000
+# Python also takes four control characters for white space, which the library doesn't
+_SPACE, _VISIBLE = r"[^\S\x1c-\x1f]", r"[\S\x1c-\x1f]"
+# letters and digits that no normalizer turns into a letter and a mark, which would join the punctuation
+_PLAIN = r"[^\W_\u0130\u0530-\U0010ffff]"
+_PIECE = re.compile(rf" ?{_PLAIN}++(?=[!-/:-@\[-`{{-~]|{_SPACE}|\Z)| ?{_VISIBLE}+|{_SPACE}+(?!{_VISIBLE})|{_SPACE}")
+_MOST_PIECES_KEPT = 500_000
+_LONGEST_KEPT = 100
 
 
 class WordEncoder:
-    """Encodes texts to little-endian ids, 16 bits wide where the vocabulary allows it, else 32."""
+    """Encodes texts to little-endian ids, 16 bits wide where the vocabulary allows it, else 32.
+
+    Pieces seen lately are remembered in two generations. When the newer one is full, it
+    replaces the older one, so that frequent pieces stay and memory is bounded.
+    """
 
     def __init__(self, tokenizer: bytes):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
@@ -29,25 +38,52 @@ class WordEncoder:
         self._library.no_padding()
         self.vocabulary_size = self._library.get_vocab_size()
         self.dtype = np.dtype("<u2" if self.vocabulary_size <= 1 << 16 else "<u4")
-        self._known: dict[str, bytes] = {}
+        # texts with such a token are encoded as a whole, as a cut could fall inside it
+        added = [re.escape(t.content) for t in self._library.get_added_tokens_decoder().values()]
+        self._added = re.compile("|".join(added) or r"(?!)", re.IGNORECASE)
+        self._newer: dict[str, bytes] = {}
+        self._older: dict[str, bytes] = {}
 
     def _encode_new(self, parts: list[str]) -> list[bytes]:
-        return [np.array(e.ids, self.dtype).tobytes() for e in self._library.encode_batch_fast(parts, add_special_tokens=False)]
+        ids = [e.ids for e in self._library.encode_batch_fast(parts, add_special_tokens=False)]
+        ends = list(accumulate((len(i) * self.dtype.itemsize for i in ids), initial=0))
+        joined = np.fromiter(chain.from_iterable(ids), self.dtype).tobytes()
+        return [joined[a:b] for a, b in zip(ends, ends[1:])]
 
-    def encode(self, texts: list[str]) -> list[bytes]:
-        """The ids of each text, without special tokens at its ends."""
-        split = [_CUT.split(t) for t in texts]
-        seen = set()
-        for words in split:
-            seen.update(words[1:])
-        if len(self._known) + len(seen) > _MOST_WORDS_KEPT:
-            self._known = {}
-        new = [w for w in seen if w not in self._known]
+    def _learn(self, pieces: set[str]) -> dict[str, bytes]:
+        """Put the ids of ``pieces`` into the newer generation; those of very long pieces are returned instead."""
+        if len(self._newer) > _MOST_PIECES_KEPT:
+            self._newer, self._older = {}, self._newer
+        new, long = [], {}
+        for piece in pieces:
+            if piece in self._newer:
+                continue
+            if piece in self._older:
+                self._newer[piece] = self._older[piece]
+            elif len(piece) > _LONGEST_KEPT:
+                long[piece] = self._encode_new([piece])[0]
+            else:
+                new.append(piece)
         for start in range(0, len(new), 20_000):
             part = new[start : start + 20_000]
-            self._known.update(zip(part, self._encode_new([" " + w for w in part])))
-        first = self._encode_new([words[0] for words in split])
-        return [head + b"".join(map(self._known.__getitem__, words[1:])) for head, words in zip(first, split)]
+            self._newer.update(zip(part, self._encode_new(part)))
+        return long
+
+    def encode(self, texts: list[str]) -> list[bytes]:
+        """The ids of each text, without special tokens at its ends."""
+        out = []
+        for text in texts:
+            if self._added.search(text):
+                out += self._encode_new([text])
+                continue
+            pieces = _PIECE.findall(text)
+            try:
+                out.append(b"".join(map(self._newer.__getitem__, pieces)))
+            except KeyError:
+                long = self._learn(set(pieces))
+                known = self._newer.__getitem__
+                out.append(b"".join([long[p] if p in long else known(p) for p in pieces] if long else map(known, pieces)))
+        return out
 
 
 _encoders: dict[int, WordEncoder] = {}

@@ -51,14 +51,13 @@ def hilbert_keys(cells: np.ndarray, bits: int) -> np.ndarray:
     return key
 
 
-def _curve_key(ids: np.ndarray) -> int:
+def _cell(ids: np.ndarray) -> np.ndarray:
     total = np.zeros(_DIMENSIONS, np.float64)
     for start in range(0, len(ids), 1 << 20):
         total += _directions()[ids[start : start + (1 << 20)] & 0xFFFF].sum(0, dtype=np.float64)
     # the common tokens' share grows with the length, the rest with its root
     place = total / max(1, len(ids)) ** 0.75
-    cell = ((np.tanh(place / 2) + 1) / 2 * ((1 << _BITS) - 1)).astype(np.int64)
-    return int(hilbert_keys(cell[None], _BITS)[0])
+    return ((np.tanh(place / 2) + 1) / 2 * ((1 << _BITS) - 1)).astype(np.int64)
 
 
 def _tokens(docs: DataFrame, tokenizer: bytes, end_id: int, at_once: int = 500) -> DataFrame:
@@ -69,8 +68,9 @@ def _tokens(docs: DataFrame, tokenizer: bytes, end_id: int, at_once: int = 500)
         for start in range(0, batch.num_rows, at_once):
             ids += [i + end for i in encoder.encode(as_texts(batch.column(1).slice(start, at_once)))]
         arrays = [np.frombuffer(i, encoder.dtype) for i in ids]
+        curve = hilbert_keys(np.array([_cell(a) for a in arrays]), _BITS)
         return pa.RecordBatch.from_arrays(
-            [batch.column(0), pa.array(ids, pa.binary()), pa.array([len(a) for a in arrays], pa.int64()), pa.array([_curve_key(a) for a in arrays], pa.int64())],
+            [batch.column(0), pa.array(ids, pa.binary()), pa.array([len(a) for a in arrays], pa.int64()), pa.array(curve)],
             ["id", "ids", "n", "curve"])
 
     return map_batches(docs, encode, f"id {docs.schema['id'].dataType.simpleString()}, ids binary, n bigint, curve bigint")
