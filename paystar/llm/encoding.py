@@ -18,8 +18,7 @@ _SPACE, _VISIBLE = r"[^\S\x1c-\x1f]", r"[\S\x1c-\x1f]"
 # letters and digits that no normalizer turns into a letter and a mark, which would join the punctuation
 _PLAIN = r"[^\W_\u0130\u0530-\U0010ffff]"
 _PIECE = re.compile(rf" ?{_PLAIN}++(?=[!-/:-@\[-`{{-~]|{_SPACE}|\Z)| ?{_VISIBLE}+|{_SPACE}+(?!{_VISIBLE})|{_SPACE}")
-_MOST_PIECES_KEPT = 500_000
-_LONGEST_KEPT = 100
+_MOST_CHARACTERS_KEPT = 5_000_000
 
 
 class WordEncoder:
@@ -43,6 +42,7 @@ class WordEncoder:
         self._added = re.compile("|".join(added) or r"(?!)", re.IGNORECASE)
         self._newer: dict[str, bytes] = {}
         self._older: dict[str, bytes] = {}
+        self._size = 0
 
     def _encode_new(self, parts: list[str]) -> list[bytes]:
         ids = [e.ids for e in self._library.encode_batch_fast(parts, add_special_tokens=False)]
@@ -50,40 +50,32 @@ class WordEncoder:
         joined = np.fromiter(chain.from_iterable(ids), self.dtype).tobytes()
         return [joined[a:b] for a, b in zip(ends, ends[1:])]
 
-    def _learn(self, pieces: set[str]) -> dict[str, bytes]:
-        """Put the ids of ``pieces`` into the newer generation; those of very long pieces are returned instead."""
-        if len(self._newer) > _MOST_PIECES_KEPT:
-            self._newer, self._older = {}, self._newer
-        new, long = [], {}
-        for piece in pieces:
-            if piece in self._newer:
-                continue
+    def _learn(self, pieces: set[str]) -> None:
+        """Put the ids of all ``pieces`` into the newer generation."""
+        if self._size > _MOST_CHARACTERS_KEPT:
+            self._newer, self._older, self._size = {}, self._newer, 0
+        missing = [p for p in pieces if p not in self._newer]
+        self._size += sum(map(len, missing))
+        new = []
+        for piece in missing:
             if piece in self._older:
                 self._newer[piece] = self._older[piece]
-            elif len(piece) > _LONGEST_KEPT:
-                long[piece] = self._encode_new([piece])[0]
             else:
                 new.append(piece)
         for start in range(0, len(new), 20_000):
             part = new[start : start + 20_000]
             self._newer.update(zip(part, self._encode_new(part)))
-        return long
 
     def encode(self, texts: list[str]) -> list[bytes]:
-        """The ids of each text, without special tokens at its ends."""
-        out = []
-        for text in texts:
-            if self._added.search(text):
-                out += self._encode_new([text])
-                continue
-            pieces = _PIECE.findall(text)
-            try:
-                out.append(b"".join(map(self._newer.__getitem__, pieces)))
-            except KeyError:
-                long = self._learn(set(pieces))
-                known = self._newer.__getitem__
-                out.append(b"".join([long[p] if p in long else known(p) for p in pieces] if long else map(known, pieces)))
-        return out
+        """The ids of each text, without special tokens at its ends.
+
+        Each call of the library has a cost of its own, so the new pieces of all texts go there together.
+        """
+        whole = [t for t in texts if self._added.search(t)]
+        known_whole = dict(zip(whole, self._encode_new(whole)))
+        split = [[] if t in known_whole else _PIECE.findall(t) for t in texts]
+        self._learn(set(chain.from_iterable(split)))
+        return [known_whole[t] if t in known_whole else b"".join(map(self._newer.__getitem__, pieces)) for t, pieces in zip(texts, split)]
 
 
 _encoders: dict[int, WordEncoder] = {}

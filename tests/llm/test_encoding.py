@@ -15,15 +15,15 @@ PARTS = [*"aZbé́ \n\t .,'!<|>s\x1c\x85 ²5٣ßΣİ漢😀_-…«;̸=&", "'s",
 
 
 @pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
-@pytest.mark.parametrize("most", [500_000, 50])
+@pytest.mark.parametrize("most", [5_000_000, 500])
 def test_pieces_give_the_ids_of_whole_texts(name, most, monkeypatch):
     from tokenizers import Tokenizer
 
-    monkeypatch.setattr(encoding, "_MOST_PIECES_KEPT", most)
+    monkeypatch.setattr(encoding, "_MOST_CHARACTERS_KEPT", most)
     path = os.path.join(os.environ["TOKENIZER_DIR"], name)
     with open(path, "rb") as f:
         encoder = encoding.WordEncoder(f.read())
     rng = random.Random(6)
     texts = ["".join(rng.choices(PARTS, k=rng.randint(0, 25))) for _ in range(4000)]
     want = [e.ids for e in Tokenizer.from_file(path).encode_batch(texts, add_special_tokens=False)]
-    assert [np.frombuffer(ids, encoder.dtype).tolist() for ids in encoder.encode(texts)] == want
+    assert [np.frombuffer(ids, encoder.dtype).tolist() for ids in [*encoder.encode(texts[:3000]), *encoder.encode(texts[3000:])]] == want
