@@ -103,7 +103,8 @@ def _counts(tokens: DataFrame, dtype: np.dtype, n_ids: int) -> np.ndarray:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(n_ids, np.int64)
         for batch in batches:
-            for ids in batch.column(0).to_pylist():
+            for start in range(0, batch.num_rows, 500):
+                ids = b"".join(batch.column(0).slice(start, 500).to_pylist())
                 total += np.bincount(np.frombuffer(ids, dtype), minlength=n_ids)
         found = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(found.astype(np.int32)), pa.array(total[found])], ["id", "n"])
