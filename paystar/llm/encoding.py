@@ -9,14 +9,14 @@ from __future__ import annotations
 
 import os
 import re
-from itertools import accumulate, chain
+from itertools import chain
 
 import numpy as np
 
 # Python also takes four control characters for white space, which the library doesn't
 _SPACE, _VISIBLE = r"[^\S\x1c-\x1f]", r"[\S\x1c-\x1f]"
-# letters and digits that no normalizer turns into a letter and a mark, which would join the punctuation
-_PLAIN = r"[^\W_\u0130\u0530-\U0010ffff]"
+# Latin and Cyrillic letters and digits; İ is left out, as lower case turns it into a letter and a mark, which would join the punctuation
+_PLAIN = r"[a-zA-Z0-9\xc0-\xd6\xd8-\xf6\xf8-\u012f\u0131-\u02af\u0400-\u0481\u048a-\u052f]"
 _PIECE = re.compile(rf" ?{_PLAIN}++(?=[!-/:-@\[-`{{-~]|{_SPACE}|\Z)| ?{_VISIBLE}+|{_SPACE}+(?!{_VISIBLE})|{_SPACE}")
 _MOST_CHARACTERS_KEPT = 5_000_000
 
@@ -38,17 +38,29 @@ class WordEncoder:
         self.vocabulary_size = self._library.get_vocab_size()
         self.dtype = np.dtype("<u2" if self.vocabulary_size <= 1 << 16 else "<u4")
         # texts with such a token are encoded as a whole, as a cut could fall inside it
-        added = [re.escape(t.content) for t in self._library.get_added_tokens_decoder().values()]
-        self._added = re.compile("|".join(added) or r"(?!)", re.IGNORECASE)
+        added = self._library.get_added_tokens_decoder()
+        self._added = re.compile("|".join(re.escape(t.content) for t in added.values()) or r"(?!)", re.IGNORECASE)
+        # one that takes no white space from its neighbours can stand between pieces
+        self._between = next(((t.content, i) for i, t in added.items() if not (t.lstrip or t.rstrip or t.single_word or t.normalized)), None)
         self._newer: dict[str, bytes] = {}
         self._older: dict[str, bytes] = {}
         self._size = 0
 
-    def _encode_new(self, parts: list[str]) -> list[bytes]:
-        ids = [e.ids for e in self._library.encode_batch_fast(parts, add_special_tokens=False)]
-        ends = list(accumulate((len(i) * self.dtype.itemsize for i in ids), initial=0))
-        joined = np.fromiter(chain.from_iterable(ids), self.dtype).tobytes()
-        return [joined[a:b] for a, b in zip(ends, ends[1:])]
+    def _encode_whole(self, texts: list[str]) -> list[bytes]:
+        return [np.array(e.ids, self.dtype).tobytes() for e in self._library.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def _encode_pieces(self, pieces: list[str], at_once: int = 500) -> list[bytes]:
+        """The ids of each piece; many pieces form one text with an added token between them, as each text costs time."""
+        if self._between is None:
+            return self._encode_whole(pieces)
+        token, token_id = self._between
+        texts = [token.join(pieces[i : i + at_once]) + token for i in range(0, len(pieces), at_once)]
+        encoded = self._library.encode_batch_fast(texts, add_special_tokens=False)
+        ids = np.fromiter(chain.from_iterable(e.ids for e in encoded), self.dtype)
+        ends = np.flatnonzero(ids == token_id) * self.dtype.itemsize
+        starts = np.concatenate([[0], ends[:-1] + self.dtype.itemsize])
+        joined = ids.tobytes()
+        return [joined[a:b] for a, b in zip(starts.tolist(), ends.tolist(), strict=True)]
 
     def _learn(self, pieces: set[str]) -> None:
         """Put the ids of all ``pieces`` into the newer generation."""
@@ -64,7 +76,7 @@ class WordEncoder:
                 new.append(piece)
         for start in range(0, len(new), 20_000):
             part = new[start : start + 20_000]
-            self._newer.update(zip(part, self._encode_new(part)))
+            self._newer.update(zip(part, self._encode_pieces(part)))
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text, without special tokens at its ends.
@@ -72,7 +84,7 @@ class WordEncoder:
         Each call of the library has a cost of its own, so the new pieces of all texts go there together.
         """
         whole = [t for t in texts if self._added.search(t)]
-        known_whole = dict(zip(whole, self._encode_new(whole)))
+        known_whole = dict(zip(whole, self._encode_whole(whole)))
         split = [[] if t in known_whole else _PIECE.findall(t) for t in texts]
         self._learn(set(chain.from_iterable(split)))
         return [known_whole[t] if t in known_whole else b"".join(map(self._newer.__getitem__, pieces)) for t, pieces in zip(texts, split)]
