@@ -99,3 +99,8 @@ def word_encoder(tokenizer: bytes) -> WordEncoder:
     if key not in _encoders:
         _encoders[key] = WordEncoder(tokenizer)
     return _encoders[key]
+
+
+def forget_encoders() -> None:
+    """Free the encoders of this Python process and all they remember."""
+    _encoders.clear()

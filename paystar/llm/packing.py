@@ -73,7 +73,7 @@ def _tokens(docs: DataFrame, tokenizer: bytes, end_id: int, at_once: int = 500)
             [batch.column(0), pa.array(ids, pa.binary()), pa.array([len(a) for a in arrays], pa.int64()), pa.array(curve)],
             ["id", "ids", "n", "curve"])
 
-    return map_batches(docs, encode, f"id {docs.schema['id'].dataType.simpleString()}, ids binary, n bigint, curve bigint")
+    return map_batches(docs, encode, f"id {docs.schema['id'].dataType.simpleString()}, ids binary, n bigint, curve bigint", encodes=True)
 
 
 def laid_end_to_end(sized: DataFrame, order: list[str], size: str) -> DataFrame:

@@ -8,6 +8,7 @@ from collections.abc import Callable, Iterator
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
+from paystar.llm.encoding import forget_encoders
 from paystar.session import fresh_dir, ship_package
 
 
@@ -32,11 +33,17 @@ def as_texts(column: pa.Array | pa.ChunkedArray) -> list[str]:
     return [t or "" for t in column.to_pylist()]
 
 
-def map_batches(df: DataFrame, function: Callable[[pa.RecordBatch], pa.RecordBatch], schema: str) -> DataFrame:
-    """Apply ``function`` to the Arrow batches of ``df``, one at a time."""
+def map_batches(df: DataFrame, function: Callable[[pa.RecordBatch], pa.RecordBatch], schema: str, encodes: bool = False) -> DataFrame:
+    """Apply ``function`` to the Arrow batches of ``df``, one at a time.
+
+    Spark uses a Python process for many tasks. Where ``function`` encodes texts, each task finds the
+    encoder that the last one left there. Any other function frees its memory first.
+    """
     ship_package(df.sparkSession)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if not encodes:
+            forget_encoders()
         for batch in batches:
             if batch.num_rows:
                 yield function(batch)

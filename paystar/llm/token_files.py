@@ -94,7 +94,7 @@ def _tokens(docs: DataFrame, tokenizer: bytes, end_id: int, at_once: int = 500)
             ids += [i + end for i in encoder.encode(as_texts(batch.column(1).slice(start, at_once)))]
         return pa.RecordBatch.from_arrays([batch.column(0), pa.array(ids, pa.binary())], ["id", "ids"])
 
-    return map_batches(docs, encode, f"id {docs.schema['id'].dataType.simpleString()}, ids binary")
+    return map_batches(docs, encode, f"id {docs.schema['id'].dataType.simpleString()}, ids binary", encodes=True)
 
 
 def _counts(tokens: DataFrame, dtype: np.dtype, n_ids: int) -> np.ndarray:
