@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 from paystar.schemas import RAW_RECORD_COLUMNS
 
 
-def _order_columns(df: DataFrame) -> list[str]:
+def version_columns(df: DataFrame) -> list[str]:
+    """The columns that put the records of one id in order, the most important first."""
     first = ["logged_at", "log_file"]
     return first + [c for c in RAW_RECORD_COLUMNS if c in df.columns and c not in first] + [
         c for c in df.columns if c not in RAW_RECORD_COLUMNS
@@ -26,7 +27,7 @@ def _order_columns(df: DataFrame) -> list[str]:
 def _pick_one(records: DataFrame, newest: bool, keys: list[str]) -> DataFrame:
     order = [
         F.col(c).desc_nulls_last() if newest else F.col(c).asc_nulls_first()
-        for c in _order_columns(records)
+        for c in version_columns(records)
     ]
     w = Window.partitionBy(*keys).orderBy(*order)
     return (

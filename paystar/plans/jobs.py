@@ -9,12 +9,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paystar.functions.text import currency
-from paystar.operators import contracts, current, graph, invoices, quality, revenue, star, stats, users
+from paystar.operators import audits, contracts, current, graph, invoices, quality, revenue, star, stats, users
 from paystar.plans import etl, reads
 from paystar.plans import warehouse as wh_mod
 from paystar.schemas import PAYMENTS_FACT, STAR_TABLE_ORDER, STAR_TABLES, USER_DIM
 from paystar.session import fresh_dir, join_path, path_exists
-from paystar.sources import jdbc, json_lines, log_files
+from paystar.sources import jdbc, json_lines, log_files, log_schema
 from paystar.sources.records import bind_record_schema, read_payment_records, read_table
 
 # ------------------------------------------------------------------ inputs
@@ -291,6 +291,10 @@ def log_document_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     return log_files.log_document_inventory(_docs(spark, data_dir))
 
 
+def log_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    return log_schema.log_schema_drift(_lines(spark, data_dir), _docs(spark, data_dir))
+
+
 def star_etl_from_log_files(spark: SparkSession, data_dir: str) -> DataFrame:
     root = fresh_dir(spark, "star_logs")
     bound = log_files.bind_log_bodies(_log_folder(spark, data_dir))
@@ -434,6 +438,28 @@ def semester_payer_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     return revenue.semester_payer_retention(current_of(spark, data_dir))
 
 
+# ------------------------------------------------------------------ finance reviews
+
+
+def monthly_close_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
+    return audits.monthly_close_restatement(records(spark, data_dir))
+
+
+def payer_concentration_by_school(spark: SparkSession, data_dir: str) -> DataFrame:
+    return audits.payer_concentration_by_school(current_of(spark, data_dir))
+
+
+def repeated_fee_payments(spark: SparkSession, data_dir: str) -> DataFrame:
+    return audits.repeated_fee_payments(current_of(spark, data_dir))
+
+
+def pseudonymised_export(spark: SparkSession, data_dir: str, secret: str = "example-secret") -> DataFrame:
+    """Write the shareable copy of the payments and read it back; set a secret of your own."""
+    path = join_path(fresh_dir(spark, "export"), "payments")
+    audits.pseudonymised_payments(current_of(spark, data_dir), secret).write.parquet(path)
+    return spark.read.parquet(path)
+
+
 # ------------------------------------------------------------------ users and payers
 
 
