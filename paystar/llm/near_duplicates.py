@@ -127,9 +127,10 @@ def _confirmed_edges(texts: DataFrame, sets: DataFrame, threshold: int, block_sh
     blocks = grouped.groupBy("group").agg(
         F.ceil(F.sum("n_shingles") / block_shingles).cast("int").alias("n_blocks"), F.count(F.lit(1)).alias("n_members"))
     spot = F.pmod(F.xxhash64("vertex"), F.lit(1 << 40))
-    placed = grouped.join(blocks, "group").select(
+    # read back from files, its size is known, and Spark shuffles all texts only where it is too large to broadcast
+    placed = staged(grouped.join(blocks, "group").select(
         "vertex", "group", "n_blocks", F.pmod(spot, F.col("n_blocks")).cast("int").alias("block"),
-        (spot / (1 << 40) < 8 / F.col("n_members")).alias("shared"))
+        (spot / (1 << 40) < 8 / F.col("n_members")).alias("shared")), "near-places")
     members = staged(texts.join(placed, texts["id"] == placed["vertex"]).drop("id"), "near-members")
     everywhere = F.when(F.col("shared"), F.sequence(F.lit(0), F.col("n_blocks") - 1)).otherwise(F.array("block"))
     found = staged(_links(members.withColumn("block", F.explode(everywhere)), ["group", "block"], threshold), "near-links")
