@@ -60,21 +60,25 @@ def monthly_revenue_rollup(current: DataFrame) -> DataFrame:
 
 
 def quarterly_cube(current: DataFrame) -> DataFrame:
-    """CUBE(year, quarter, currency, payment_type_id); grouping_id weights 8, 4, 2, 1."""
+    """CUBE(year, quarter, currency, payment_type_id); grouping_id weights 8, 4, 2, 1.
+
+    Payments are added up per finest group first, so that only those groups are multiplied by the cube.
+    """
+    keys = ["year", "quarter", "currency", "payment_type_id"]
     day = created_day(F.col("created"))
-    return (
+    finest = (
         _with_currency(current)
         .select(F.year(day).alias("year"), F.quarter(day).alias("quarter"), "currency",
                 "payment_type_id", "status", "total_amount")
-        .cube("year", "quarter", "currency", "payment_type_id")
-        .agg(
-            F.grouping_id().cast("int").alias("grouping_id"),
-            F.count(F.lit(1)).alias("n_payments"),
-            F.count_if(_paid()).alias("n_paid"),
-            F.sum(F.when(_paid(), F.col("total_amount"))).alias("total_paid"),
-        )
-        .select("grouping_id", "year", "quarter", "currency", "payment_type_id",
-                "n_payments", "n_paid", "total_paid")
+        .groupBy(*keys)
+        .agg(F.count(F.lit(1)).alias("n"), F.count_if(_paid()).alias("paid"),
+             F.sum(F.when(_paid(), F.col("total_amount"))).alias("total"))
+    )
+    return (
+        finest.cube(*keys)
+        .agg(F.grouping_id().cast("int").alias("grouping_id"), F.sum("n").alias("n_payments"),
+             F.sum("paid").alias("n_paid"), F.sum("total").alias("total_paid"))
+        .select("grouping_id", *keys, "n_payments", "n_paid", "total_paid")
     )
 
 
