@@ -228,6 +228,26 @@ def test_secrets_are_told_from_lookalikes(spark):
         assert clean[i].text == (text[:a] + "[secret]" + text[b:] if (i, a) in at else text)
 
 
+def test_short_passwords_are_found_and_placeholders_stay(spark):
+    secret = [  # made up for the test: text before the password, the password, text after it
+        ('password = "', "Summer2024!", '"'), ("db_password=", "S3cr3t#pass", " host=db"), ("see postgres://admin:", "pa55word", "@host/db"),
+        ('{"user": "eva", "password": "', "hunter2", '"}'), ("PWD='", "Tr0ub4dor&3", "'"), ("mysql://root:", "p@ss#1word", "@db.local/x"),
+        ("run --password ", "Blue42moon", " now"), ("<password>", "x9!kkw2", "</password>"), ("passwd: ", "пароль77", ", then log in"),
+    ]
+    harmless = ['password: string', 'password = "${DB_PASSWORD}"', "token = get_token()", "The key: patience", "https://host:8080/a@b", "password: required",
+                'key = "name"', "password=self.password", "api: v2", 'password: "Please enter your new password"']
+    docs = corpus(spark, [a + b + c for a, b, c in secret] + harmless)
+    got = {r.doc_id: r.text for r in secrets.redact(docs, secrets.find_secrets(docs)).collect()}
+    assert [got[i] for i in range(len(secret))] == [a + "[secret]" + c for a, _, c in secret]
+    assert [got[len(secret) + i] for i in range(len(harmless))] == harmless
+
+
+def test_overlapping_secrets_are_replaced_once(spark):
+    docs = corpus(spark, ["ab 0123456789 cd"])
+    found = docs.selectExpr("doc_id", "xxhash64(doc_id, text) as row", "explode(array(struct(3, 10), struct(3, 4), struct(5, 2), struct(14, 1))) as s").select("doc_id", "row", "s.*")
+    assert secrets.redact(docs, found.toDF("doc_id", "row", "start", "length")).first().text == "ab [secret] [secret]d"
+
+
 def test_checksum_mismatch_fails(spark, scratch):
     from pyspark.sql import functions as F
 
