@@ -125,9 +125,11 @@ def candidates(text: str) -> list[tuple[int, int]]:
     """(start, end) of all that could be secret, in order; a token inside a longer value counts too.
 
     These are the assigned values, and tokens of 16 characters or more that hold a digit or are assigned to a name.
+    Full stops after a token aren't part of it.
     """
-    tokens = {m.span() for m in _CANDIDATE.finditer(text) if any(map(str.isdigit, m[0])) or _ASSIGNED.search(text, max(0, m.start() - 8), m.start())}
-    return sorted(tokens | assigned_values(text))
+    tokens = {(m.start(), m.start() + len(m[0].rstrip("."))) for m in _CANDIDATE.finditer(text)
+              if any(map(str.isdigit, m[0])) or _ASSIGNED.search(text, max(0, m.start() - 8), m.start())}
+    return sorted({(a, b) for a, b in tokens if b - a >= 16} | assigned_values(text))
 
 
 def _assigned_finding(rng: random.Random, secret: int) -> tuple[str, str, str]:
@@ -185,7 +187,8 @@ def labelled_findings(n: int = 3000, seed: int = 5) -> list[tuple[str, int, int,
         if secret:
             word = rng.choice(SECRET_WORDS)
             token = rng.choice((lambda: pick(hexadecimal, 32, 64), lambda: pick(alphanumeric, 20, 60), lambda: pick(alphanumeric + "_-", 24, 48),
-                                lambda: pick(string.ascii_uppercase + string.digits, 16, 24)))()
+                                lambda: pick(string.ascii_uppercase + string.digits, 16, 24), lambda: pick(alphanumeric + "+/", 32, 88) + rng.choice(("", "=", "==")),
+                                lambda: ".".join(pick(alphanumeric + "_-", 16, 60) for _ in range(rng.randint(2, 3)))))()
             before = rng.choice((f"{word} = \"", f"{word}: ", f"{word}=", f"my_{word} = '", f"{word} "))
         else:
             word = rng.choice(HARMLESS_WORDS)
@@ -193,6 +196,9 @@ def labelled_findings(n: int = 3000, seed: int = 5) -> list[tuple[str, int, int,
                 lambda: (f"{word} ", pick(hexadecimal, 32, 64)), lambda: (f"{word}: ", pick(hexadecimal, 40, 40)), lambda: (f"{word} = \"", str(uuid.UUID(int=rng.getrandbits(128)))),
                 lambda: ("", pick(string.digits, 16, 19)), lambda: (f"{word} ", pick(string.digits, 16, 22)), lambda: ("/", "/".join(name() for _ in range(2)) + str(rng.randint(1, 99))),
                 lambda: (f"{rng.choice(SECRET_WORDS)} = \"", "your_" + name()), lambda: ("", name() + f"_{rng.randint(1, 2030)}"), lambda: ("", name() + f".v{rng.randint(1, 9)}.txt"),
+                lambda: ("/", "/".join(pick(string.ascii_lowercase, 3, 9).capitalize() if rng.random() < 0.3 else pick(string.ascii_lowercase, 2, 9) for _ in range(4)) + f"{rng.randint(1, 99)}.txt"),
+                lambda: (f"{rng.choice(SECRET_WORDS)}: ", "/".join(pick(string.ascii_lowercase, 4, 9) for _ in range(4)) + f"/{rng.randint(1, 99)}.pem"),
+                lambda: ("", ".".join(pick(string.ascii_lowercase, 4, 9) for _ in range(3)) + f"{rng.randint(1, 99)}.org"),
                 lambda: (f"{word}=", name()), lambda: (f"{rng.choice(SECRET_WORDS)}=", rng.choice("x*0-") * rng.randint(16, 40))))()
         if rng.random() < 0.2:
             before, token = before.upper(), token.upper()

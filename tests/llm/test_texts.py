@@ -1,5 +1,6 @@
 """Operators on texts, against plain Python over small made-up corpora."""
 
+import base64
 import hashlib
 import os
 import random
@@ -242,6 +243,25 @@ def test_short_passwords_are_found_and_placeholders_stay(spark):
     assert [got[len(secret) + i] for i in range(len(harmless))] == harmless
 
 
+def test_keys_with_slashes_and_full_stops_are_found(spark):
+    rng = random.Random(4)
+    letters = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789"
+    pick = lambda n, more="": "".join(rng.choices(letters + more, k=n))
+    encoded = lambda text: base64.urlsafe_b64encode(text.encode()).decode().rstrip("=")
+    secret = []
+    for _ in range(20):  # made up for the test, in the formats of web tokens, cloud and mail services
+        claims = f'{{"sub":"{rng.randrange(10**9)}","name":"Eva","iat":{rng.randrange(10**9)}}}'
+        secret += [("Authorization: Bearer ", encoded('{"alg":"HS256","typ":"JWT"}') + "." + encoded(claims) + "." + pick(43, "_-"), ""),
+                   ("aws_secret_access_key = ", pick(18) + "/" + pick(10) + "+" + pick(10), ""), ("AccountKey=", pick(40) + "/" + pick(45) + "==", ";Suffix=net"),
+                   ("MAIL_API_KEY='", f"SG.{pick(22)}.{pick(43)}", "'"), ("Your token is ", pick(40), ". Keep it.")]
+    harmless = ["see /usr/share/doc/python3.11/README.txt", "key file: /etc/ssl/private/server01.pem", "from www3.library.cornell.edu.", "src/components/Dropdown/index2.tsx"]
+    docs = corpus(spark, [a + b + c for a, b, c in secret] + harmless)
+    got = {r.doc_id: r.text for r in secrets.redact(docs, secrets.find_secrets(docs)).collect()}
+    missed = [(a + b + c, got[i]) for i, (a, b, c) in enumerate(secret) if got[i] != a + "[secret]" + c]
+    assert len(missed) <= 2, missed
+    assert [got[len(secret) + i] for i in range(len(harmless))] == harmless
+
+
 def test_overlapping_secrets_are_replaced_once(spark):
     docs = corpus(spark, ["ab 0123456789 cd"])
     found = docs.selectExpr("doc_id", "xxhash64(doc_id, text) as row", "explode(array(struct(3, 10), struct(3, 4), struct(5, 2), struct(14, 1))) as s").select("doc_id", "row", "s.*")
