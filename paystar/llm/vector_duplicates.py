@@ -4,7 +4,8 @@ Rotations learned from a bounded sample turn vectors into balanced binary codes.
 keyed by some of the code's bits, and vectors that agree in a table are compared by the cosine
 of the original vectors. The number of bits grows with the number of vectors, so that unrelated
 ones seldom meet. The number of tables follows from how often the bits of vectors at the least
-wanted cosine agree, measured on the sample. Equal vectors are compared as one.
+wanted cosine agree, measured on the sample. Where that would take too many tables, each uses fewer
+bits. Equal vectors are compared as one.
 """
 
 from __future__ import annotations
@@ -48,8 +49,11 @@ def learn_rotation(centred: np.ndarray, rng: np.random.Generator, rounds: int =
     return rotation
 
 
-def learn_codes(sample: np.ndarray, n_vectors: int, least_cosine: float, recall: float = 0.995, seed: int = 7) -> BinaryCodes:
-    """Codes for ``n_vectors`` vectors that find pairs at ``least_cosine`` with probability ``recall``."""
+def learn_codes(sample: np.ndarray, n_vectors: int, least_cosine: float, recall: float = 0.995, seed: int = 7, most_tables: int = 400) -> BinaryCodes:
+    """Codes for ``n_vectors`` vectors that find pairs at ``least_cosine`` with probability ``recall``.
+
+    Fewer bits in each table mean larger buckets, but never lost pairs.
+    """
     rng = np.random.default_rng(seed)
     mean = sample.mean(0)
     table_bits = min(32, max(8, math.ceil(math.log2(max(2, n_vectors))) + 3))
@@ -60,7 +64,10 @@ def learn_codes(sample: np.ndarray, n_vectors: int, least_cosine: float, recall:
     moved = least_cosine * sample + math.sqrt(1 - least_cosine**2) * aside
     agree = (((sample - mean) @ rotation > 0) == ((moved - mean) @ rotation > 0)).mean(1)
     # a table misses a pair unless all its bits agree
-    n_tables = next((t for t in range(1, 400) if np.mean((1 - agree**table_bits) ** t) <= 1 - recall), 400)
+    missed = lambda tables: np.mean((1 - agree**table_bits) ** tables)
+    while table_bits > 1 and missed(most_tables) > 1 - recall:
+        table_bits -= 1
+    n_tables = next((t for t in range(1, most_tables) if missed(t) <= 1 - recall), most_tables)
     n_rotations = -(-n_tables * table_bits // sample.shape[1])
     planes = np.hstack([rotation] + [learn_rotation(sample - mean, rng) for _ in range(n_rotations - 1)])
     return BinaryCodes(mean, planes, n_tables, table_bits)

@@ -3,7 +3,7 @@
 import numpy as np
 import pytest
 
-from paystar.llm.vector_duplicates import near_vectors
+from paystar.llm.vector_duplicates import learn_codes, near_vectors
 
 SCHEMA = "vec_id bigint, embedding array<double>, copies int"
 
@@ -33,6 +33,18 @@ def test_links_equal_all_pairs(spark):
         assert all((got[n + i].n_links, got[n + i].component_id, got[n + i].kept) == (0, n + i, True) for i in range(len(odd)))
 
 
+def test_codes_for_many_vectors_with_a_common_direction_find_near_pairs():
+    rng = np.random.default_rng(3)
+    unit = lambda x: x / np.linalg.norm(x, axis=1, keepdims=True)
+    vectors = unit(rng.normal(size=(3000, 64)) + 1.49)  # a mean cosine of 0.69
+    codes = learn_codes(vectors[:1500], 10**8, 0.95)
+    one = vectors[1500:]
+    aside = rng.normal(size=one.shape)
+    aside = unit(aside - (aside * one).sum(1, keepdims=True) * one)
+    other = 0.95 * one + np.sqrt(1 - 0.95**2) * aside
+    assert (codes.keys(one) == codes.keys(other)).any(1).mean() > 0.985
+
+
 @pytest.mark.parametrize("rows", [[], [(1, None, 1)], [(None, [1.0, 0.0], 1), (None, [1.0, 0.0], 1), (3, [1.0, 0.0], 1)]])
 def test_few_rows(spark, rows):
     got = near_vectors(spark.createDataFrame(rows, SCHEMA)).collect()
