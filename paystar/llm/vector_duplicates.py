@@ -149,27 +149,13 @@ def _bucket_links(members: DataFrame, codes: BinaryCodes, least_cosine: float) -
     return members.repartition(*group).sortWithinPartitions(*group).mapInArrow(link, "u bigint, v bigint, n bigint")
 
 
-def near_vectors(vectors: DataFrame, id_col: str = "vec_id", vector_col: str = "embedding", least_cosine: float = 0.95,
-                 sample_size: int = 5000, block_size: int = 2000) -> DataFrame:
-    """(id, n_links, component_id, kept): one row per vector, linked with those at ``least_cosine`` or more.
-
-    ``component_id`` is the smallest id reachable by links, and ``kept`` tells whether it is the row's
-    own. Cosines are computed in double precision. Null and zero vectors, and those with null or
-    non-finite components, link with nothing, and neither do vectors whose length isn't the most common
-    one. Codes are fitted on ``sample_size`` different vectors. A bucket of more than ``block_size`` vectors
-    is compared block by block. Rows with a null id are kept without links.
-    """
-    spark = vectors.sparkSession
-    ship_package(spark)
-    rows = staged(_unit_vectors(vectors.select(F.col(id_col).cast("bigint").alias("id"), F.col(vector_col).alias("vector"))), "vector-units")
-    distinct = rows.where("id is not null and unit is not null").groupBy("unit").agg(F.min("id").alias("vertex"), F.count(F.lit(1)).alias("copies"))
-    usual = distinct.groupBy(F.length("unit").alias("size")).count().orderBy(F.desc("count"), "size").first()
-    none = F.lit(0).cast("bigint")
-    if usual is None:
-        return rows.select(F.col("id").alias(id_col), none.alias("n_links"), F.col("id").alias("component_id"), F.lit(True).alias("kept"))
-    distinct = staged(distinct.where(F.length("unit") == usual["size"]), "vector-distinct")
-    sample = distinct.orderBy(F.xxhash64("unit"), "vertex").limit(sample_size).select("unit").collect()
-    codes = learn_codes(np.stack([np.frombuffer(r["unit"]) for r in sample]), usual["count"], least_cosine)
+def _links(distinct: DataFrame, n_vectors: int, n_components: int, least_cosine: float, sample_size: int, block_size: int) -> DataFrame:
+    """(u, v, n) as in ``_bucket_links``, for ``n_vectors`` different vectors of ``n_components`` each."""
+    if n_vectors <= block_size:  # one bucket for all, as so few can be compared at once
+        codes = BinaryCodes(np.zeros(n_components), np.zeros((n_components, 0)), 1, 0)
+    else:
+        sample = distinct.orderBy(F.xxhash64("unit"), "vertex").limit(sample_size).select("unit").collect()
+        codes = learn_codes(np.stack([np.frombuffer(r["unit"]) for r in sample]), n_vectors, least_cosine)
 
     def keyed(batch: pa.RecordBatch) -> pa.RecordBatch:
         units = np.frombuffer(b"".join(batch.column(1).to_pylist())).reshape(batch.num_rows, -1)
@@ -184,7 +170,28 @@ def near_vectors(vectors: DataFrame, id_col: str = "vec_id", vector_col: str = "
         keys.join(shared, ["table", "key"]).withColumn("n_blocks", n_blocks).withColumn("block", block)
         .select("vertex", "table", "key", "block", pair.alias("pair")).select("vertex", "table", "key", "block", "pair.*").join(distinct, "vertex")
     )
-    found = staged(_bucket_links(members, codes, least_cosine), "vector-links")
+    return staged(_bucket_links(members, codes, least_cosine), "vector-links")
+
+
+def near_vectors(vectors: DataFrame, id_col: str = "vec_id", vector_col: str = "embedding", least_cosine: float = 0.95,
+                 sample_size: int = 5000, block_size: int = 2000) -> DataFrame:
+    """(id, n_links, component_id, kept): one row per vector, linked with those at ``least_cosine`` or more.
+
+    ``component_id`` is the smallest id reachable by links, and ``kept`` tells whether it is the row's
+    own. Cosines are computed in double precision. Null and zero vectors, and those with null or
+    non-finite components, link with nothing. Vectors link with those of their own length, and each length
+    has its codes, fitted on ``sample_size`` different vectors. A bucket of more than ``block_size`` vectors
+    is compared block by block. Rows with a null id are kept without links.
+    """
+    spark = vectors.sparkSession
+    ship_package(spark)
+    rows = staged(_unit_vectors(vectors.select(F.col(id_col).cast("bigint").alias("id"), F.col(vector_col).alias("vector"))), "vector-units")
+    distinct = staged(rows.where("id is not null and unit is not null").groupBy("unit").agg(F.min("id").alias("vertex"), F.count(F.lit(1)).alias("copies")),
+                      "vector-distinct")
+    none = F.lit(0).cast("bigint")
+    found = spark.createDataFrame([], "u bigint, v bigint, n bigint")
+    for length in distinct.groupBy(F.length("unit").alias("size")).count().where("count > 1").orderBy("size").collect():
+        found = found.union(_links(distinct.where(F.length("unit") == length["size"]), length["count"], length["size"] // 8, least_cosine, sample_size, block_size))
     links = found.groupBy(F.col("u").alias("vertex")).agg(F.sum("n").alias("n"))
     component = connected_components(distinct.select("vertex").distinct(), found.select("u", "v"))
     by_unit = distinct.join(links, "vertex", "left").join(component, "vertex").select(

@@ -33,6 +33,20 @@ def test_links_equal_all_pairs(spark):
         assert all((got[n + i].n_links, got[n + i].component_id, got[n + i].kept) == (0, n + i, True) for i in range(len(odd)))
 
 
+def test_vectors_of_every_length_are_linked(spark):
+    rng = np.random.default_rng(5)
+    vectors = []
+    for n, size in ((150, 32), (60, 16), (1, 8)):
+        base = rng.normal(size=(n, size))
+        vectors += [*base, *(base[:20] + rng.normal(size=base[:20].shape) * 0.05), *base[:10]]
+    unit = [v / np.linalg.norm(v) for v in vectors]
+    links = [sum(len(u) == len(v) and u @ v >= 0.95 for v in unit) - 1 for u in unit]
+    rows = spark.createDataFrame([(i, v.tolist(), 1) for i, v in enumerate(vectors)], SCHEMA)
+    assert [r.n_links for r in near_vectors(rows).orderBy("vec_id").collect()] == links
+    found = [r.n_links for r in near_vectors(rows, block_size=50).orderBy("vec_id").collect()]  # more than are compared at once
+    assert all(a <= b for a, b in zip(found, links)) and sum(found) >= 0.98 * sum(links)
+
+
 def test_codes_for_many_vectors_with_a_common_direction_find_near_pairs():
     rng = np.random.default_rng(3)
     unit = lambda x: x / np.linalg.norm(x, axis=1, keepdims=True)
