@@ -1,7 +1,8 @@
 """A training corpus from raw documents in five stages.
 
 Each stage takes the session, the documents that the stage before it kept, and the folder of
-the tables. ``run`` writes what every stage returns to the shared checkpoint folder and goes on from there,
+the tables. The first stage numbers the rows, and the stages after it tell documents apart by that number, as
+doc_id may be null or repeat. ``run`` writes what every stage returns to the shared checkpoint folder and goes on from there,
 so that a failed run costs one stage at most.
 """
 
@@ -17,26 +18,31 @@ from paystar.llm.tasks import staged
 from paystar.sources.records import read_table
 
 
-def _without(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """``docs`` whose doc_id isn't among ``ids``; a null id is a value like any other."""
-    gone = ids.select(F.col("doc_id").alias("gone_id")).distinct()
-    return docs.join(gone, F.col("doc_id").eqNullSafe(F.col("gone_id")), "left_anti")
+ROW = "_row_number"
+
+
+def _without(docs: DataFrame, rows: DataFrame) -> DataFrame:
+    """``docs`` without those that ``rows`` lists by number."""
+    return docs.join(rows.select(ROW).distinct(), ROW, "left_anti")
 
 
 def keep_readable(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents in no known language: those with no letter or no text."""
-    found = language_id.predict(docs, language_id.fit(docs.where(~held_out())))
+    """Number the documents, and drop those in no known language: those with no letter or no text."""
+    docs = staged(docs.withColumn(ROW, F.monotonically_increasing_id()), "corpus-rows")  # written, as a second scan might number them otherwise
+    found = language_id.predict(docs, language_id.fit(docs.where(~held_out())), id_col=ROW)
     return _without(docs, found.where(F.col("lang_pred") == language_id.UNDETERMINED))
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each group of near duplicates."""
-    return _without(docs, near_duplicates.near_duplicates(docs).where("not kept"))
+    """Keep the document with the smallest doc_id of each group of near duplicates."""
+    found = near_duplicates.near_duplicates(docs, id_col=ROW).select(ROW, "component_id").join(docs.select(ROW, "doc_id"), ROW)
+    first = found.groupBy("component_id").agg(F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", ROW)).alias("first"))
+    return docs.join(first.select(f"first.{ROW}"), ROW, "left_semi")
 
 
 def drop_benchmark_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that contain a benchmark item."""
-    return _without(docs, decontamination.contaminated(docs, read_table(spark, sf_dir, "benchmark")))
+    return _without(docs, decontamination.contaminated(docs, read_table(spark, sf_dir, "benchmark"), id_col=ROW))
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
