@@ -11,8 +11,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paystar.llm import (decontamination, language_id, near_duplicates, packing, repeated_bytes, secrets, sharding, token_count, token_files,
-                         vector_duplicates)
+from paystar.llm import (decontamination, fill_in_middle, language_id, near_duplicates, packing, repeated_bytes, secrets, sharding, token_count, token_files,
+                         vector_duplicates, vector_search)
 from paystar.session import fresh_dir
 from paystar.sources.records import read_table
 
@@ -85,3 +85,16 @@ def secrets_in_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Components of documents whose five-word shingles are similar by 0.75 or more."""
     return near_duplicates.near_duplicates(read_table(spark, sf_dir, "documents"))
+
+
+def nearest_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The 20 nearest embeddings by inner product for every embedding whose id is divisible by 20."""
+    vectors = read_table(spark, sf_dir, "embeddings")
+    return vector_search.nearest(vectors, vectors.where("vec_id % 20 = 0"))
+
+
+def documents_with_moved_middle(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Checksums of all documents rearranged for learning to fill in the middle, and of the texts restored from them."""
+    digest = lambda name: F.sha2(F.col(name).cast("binary"), 256)
+    made = fill_in_middle.restore(fill_in_middle.fill_in_middle(read_table(spark, sf_dir, "documents")))
+    return made.select("doc_id", "n", "form", "prefix_chars", "middle_chars", digest("output").alias("output_sha256"), digest("restored").alias("restored_sha256"))
