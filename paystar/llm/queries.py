@@ -11,8 +11,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paystar.llm import (decontamination, fill_in_middle, language_id, near_duplicates, packing, repeated_bytes, secrets, sharding, token_count, token_files,
-                         vector_duplicates, vector_search)
+from paystar.llm import (decontamination, fill_in_middle, language_id, near_duplicates, packing, ranked_search, repeated_bytes, secrets, sharding,
+                         token_count, token_files, vector_duplicates, vector_search)
 from paystar.session import fresh_dir
 from paystar.sources.records import read_table
 
@@ -98,3 +98,9 @@ def documents_with_moved_middle(spark: SparkSession, sf_dir: str) -> DataFrame:
     digest = lambda name: F.sha2(F.col(name).cast("binary"), 256)
     made = fill_in_middle.restore(fill_in_middle.fill_in_middle(read_table(spark, sf_dir, "documents")))
     return made.select("doc_id", "n", "form", "prefix_chars", "middle_chars", digest("output").alias("output_sha256"), digest("restored").alias("restored_sha256"))
+
+
+def documents_for_benchmark_items(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The ten documents whose words match each benchmark item best."""
+    index = ranked_search.build_index(read_table(spark, sf_dir, "documents"))
+    return ranked_search.search(index, read_table(spark, sf_dir, "benchmark"))
