@@ -24,6 +24,12 @@ def money_from_text(text: Column) -> Column:
     return F.when(t.rlike(_DECIMAL), t.try_cast("float")).cast("double")
 
 
+def amount_from_text(text: Column) -> Column:
+    """Amount text as written, without narrowing; NULL for the same text as in ``money_from_text``."""
+    t = strip_blanks(text)
+    return F.when(t.rlike(_DECIMAL), t.try_cast("double"))
+
+
 def decimal_text_to_double(text: Column) -> Column:
     """Amount text read directly as DOUBLE, or NULL when it is no decimal number."""
     t = strip_blanks(text)

@@ -122,7 +122,8 @@ def _load_new_files(spark: SparkSession, records: DataFrame, files: DataFrame, s
         batch = f"batch={number}"
         listed = path("_files", batch)
         if not _complete(spark, listed):
-            taken = spark.read.parquet(path("_files")).select("log_file") if number else None
+            # a stop can leave this batch's own list half written: those files are still to be loaded
+            taken = spark.read.parquet(path("_files")).where(F.col("batch") < number).select("log_file") if number else None
             new = files.join(taken, "log_file", "left_anti") if number else files
             if new.isEmpty():
                 break
@@ -151,7 +152,7 @@ def _load_new_files(spark: SparkSession, records: DataFrame, files: DataFrame, s
         number += 1
     if not number:
         return files.limit(0).select(scope, F.lit("").alias("table_name"), F.lit(0).alias("n_loaded"), F.lit(0).alias("n_rejected"))
-    scopes = spark.read.parquet(path("_files")).select(scope).distinct()
+    scopes = spark.read.parquet(path("_files")).where(F.col("batch") < number).select(scope).distinct()
     # every scope has a row for each of the four tables
     every = scopes.withColumn("table_name", F.explode(F.array(*map(F.lit, STAR_TABLE_ORDER))))
     counts = spark.read.parquet(path("_counts")).groupBy(scope, "table_name").agg(F.sum("n_loaded").alias("n_loaded"), F.sum("n_rejected").alias("n_rejected"))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from paystar.functions.text import currency
 from paystar.operators import audits, contracts, current, graph, invoices, quality, revenue, star, stats, users
-from paystar.plans import etl, reads
+from paystar.plans import etl, kept_reports, mart, reads
 from paystar.plans import warehouse as wh_mod
 from paystar.schemas import PAYMENTS_FACT, STAR_TABLE_ORDER, STAR_TABLES, USER_DIM
 from paystar.session import fresh_dir, join_path, path_exists
@@ -235,6 +235,20 @@ def sql_database_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     return star.conform_to_table(back, PAYMENTS_FACT)
 
 
+def payment_mart_build(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build the analysis mart and join it to one row per payment."""
+    return mart.payment_totals(mart.build_mart(spark, records(spark, data_dir), fresh_dir(spark, "mart")))
+
+
+def revenue_report_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keep the revenue report up to date in two updates, and return the log of its changes."""
+    recs, root = records(spark, data_dir), fresh_dir(spark, "revenue")
+    middle = recs.agg(F.percentile_approx("logged_at", 0.5)).first()[0]
+    for known in (recs.where(F.to_date("logged_at") <= F.to_date(F.lit(middle))), recs):
+        kept_reports.update_revenue_report(spark, known, root)
+    return kept_reports.revenue_changes(spark, root)
+
+
 # ------------------------------------------------------------------ log ingest
 
 

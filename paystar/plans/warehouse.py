@@ -14,7 +14,7 @@ from pyspark.sql import types as T
 
 from paystar.operators.star import conform_to_table
 from paystar.schemas import STAR_TABLES, TableSpec
-from paystar.session import join_path, path_exists
+from paystar.session import join_path, list_names, path_exists
 
 REJECTS_SCHEMA = T.StructType([
     T.StructField("table_name", T.StringType()),
@@ -58,7 +58,8 @@ def read_table(spark: SparkSession, path: str, spec: TableSpec) -> DataFrame:
     schema = T.StructType([T.StructField(n, t, True) for n, t in spec.columns])
     if not path_exists(spark, path):
         return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(path).select(*spec.column_names)
+    # loads may add folders of their own to the table's
+    return spark.read.schema(schema).option("recursiveFileLookup", True).parquet(path).select(*spec.column_names)
 
 
 def create_table(spark: SparkSession, path: str, spec: TableSpec) -> None:
@@ -101,14 +102,23 @@ def rejects_rows(batch: DataFrame, spec: TableSpec, keep: list[str] | None = Non
 
 
 class Warehouse:
-    """The four star tables and the rejects table under one root folder."""
+    """The four star tables and the rejects table under one root folder.
+
+    A table lies in the folder of its name until a rewrite publishes another version of it (``versions``).
+    Loads and reads then use the newest version.
+    """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
 
+    def version(self, table: str) -> str | None:
+        """The name of the table's newest published version; None before the first rewrite."""
+        return next(reversed(list_names(self.spark, join_path(self.root, "_published", table))), None)
+
     def path(self, table: str) -> str:
-        return join_path(self.root, table)
+        version = self.version(table)
+        return join_path(self.root, "_versions", table, version) if version else join_path(self.root, table)
 
     def read(self, table: str) -> DataFrame:
         return read_table(self.spark, self.path(table), STAR_TABLES[table])

@@ -52,6 +52,26 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hadoop_path)
 
 
+def list_names(spark: SparkSession, path: str) -> list[str]:
+    """Names of the files and folders in a folder, sorted; none where it doesn't exist."""
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return sorted(f.getPath().getName() for f in fs.listStatus(folder)) if fs.exists(folder) else []
+
+
+def stored_bytes(spark: SparkSession, path: str) -> int:
+    """Bytes of all files in a folder and the folders below it."""
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getContentSummary(folder).getLength()
+
+
+def create_marker(spark: SparkSession, path: str) -> None:
+    """Create an empty file in one step; fails where it exists already."""
+    marker = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    if not marker.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).createNewFile(marker):
+        raise FileExistsError(path)
+
+
 _SHIPPED: set[str] = set()
 
 

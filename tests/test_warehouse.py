@@ -139,3 +139,25 @@ def test_incremental_pairs_ids_within_a_day(spark, scratch):
     assert out[("2023-05-01", "payments_fact")] == 8  # two records of one day pair up
     assert out[("2023-05-02", "payments_fact")] == 1
     assert out[("2023-05-01", "invoice_dim")] == 2
+
+
+def test_a_half_written_list_of_files_loses_no_record(spark, scratch, small_dir):
+    recs = read_payment_records(spark, small_dir)
+    files = sorted(r.log_file for r in recs.select("log_file").distinct().collect())
+    early = recs.where(F.col("log_file") < files[len(files) // 2])
+    for load in (etl.star_etl_restart, etl.incremental_log_load):
+        clean_root, root = f"{scratch}/{load.__name__}/clean", f"{scratch}/{load.__name__}/stopped"
+        for r in (clean_root, root):
+            load(spark, early, r).collect()
+
+        def stop(step):
+            if step == "staged":
+                raise etl.StopRequested(step)
+
+        with pytest.raises(etl.StopRequested):
+            load(spark, recs, root, on_step=stop)
+        os.remove(local_path(root) + "/_files/batch=1/_SUCCESS")  # as if the list itself had not been finished
+        want = sorted(map(str, load(spark, recs, clean_root).collect()))
+        assert sorted(map(str, load(spark, recs, root).collect())) == want
+        stored = [warehouse.Warehouse(spark, r + "/warehouse").read("user_dim") for r in (root, clean_root)]
+        assert stored[0].exceptAll(stored[1]).isEmpty() and stored[0].count() == stored[1].count()
