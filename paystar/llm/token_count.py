@@ -3,6 +3,9 @@
 Texts are cut before each word, where no piece of the vocabulary can cross. Words that a
 task hasn't met yet are split into characters, held together in ragged arrays and merged by
 rank for all words at once (``merging``). A text's count is the sum of its words' counts.
+
+A word is merged in parts, cut between characters that stand side by side in no piece, as no merge can join them. So
+text without spaces, such as Chinese or encoded data, doesn't become one long sequence.
 """
 
 from __future__ import annotations
@@ -17,7 +20,7 @@ from paystar.llm.merging import PairRanks
 from paystar.llm.tasks import as_texts, map_batches, read_file_bytes
 
 _SPACE = "▁"  # stands for a space inside pieces
-_MOST_WORDS_KEPT = 500_000
+_MOST_CHARACTERS_KEPT = 5_000_000
 
 
 class PieceCounter:
@@ -53,7 +56,10 @@ class PieceCounter:
         self._by_word = not any(re.search(f"[^{_SPACE}]{_SPACE}", p) for p in pieces)
         spaces = {len(p) for p in pieces if not p.strip(_SPACE)}
         self._widest = max(spaces) if spaces == set(range(1, max(spaces, default=0) + 1)) else 0
+        neighbours = [(ord(a) << 21) + ord(b) for p in pieces for a, b in zip(p, p[1:])]
+        self._neighbours = np.unique(np.array(neighbours, np.int64))
         self._known: dict[str, int] = {}
+        self._size = 0
 
     def _words(self, text: str) -> list[str]:
         """Sequences that merge on their own; each stands for a space and then its characters."""
@@ -86,18 +92,23 @@ class PieceCounter:
             sequences.append(" " + word)
         codes = np.frombuffer("".join(sequences).replace(" ", _SPACE).encode("utf-32-le"), np.uint32)
         owner = np.repeat(np.arange(len(words)), [len(s) for s in sequences])
-        symbols, owner = self._pairs.merge(self._character[codes], owner)
-        return extra + np.bincount(owner, self._cost[symbols], len(words)).astype(np.int64)
+        pair = (codes[:-1].astype(np.int64) << 21) + codes[1:]
+        at = np.minimum(np.searchsorted(self._neighbours, pair), len(self._neighbours) - 1)
+        part = np.cumsum(np.append(0, (self._neighbours[at] != pair) | (owner[1:] != owner[:-1])))
+        owner = owner[np.append(True, part[1:] != part[:-1])]  # of each part
+        symbols, part = self._pairs.merge(self._character[codes], part)
+        return extra + np.bincount(owner[part], self._cost[symbols], len(words)).astype(np.int64)
 
     def count(self, texts: list[str]) -> list[int]:
-        """Pieces of each text. Counts of words are remembered, up to a fixed number of words."""
+        """Pieces of each text. Counts of words are remembered, up to a fixed number of characters."""
         split = [self._words(t) for t in texts]
         seen = set()
         for words in split:
             seen.update(words)
-        if len(self._known) + len(seen) > _MOST_WORDS_KEPT:
-            self._known = {}
+        if self._size > _MOST_CHARACTERS_KEPT:
+            self._known, self._size = {}, 0
         new = [w for w in seen if w not in self._known]
+        self._size += sum(map(len, new))
         for start in range(0, len(new), 100_000):
             part = new[start : start + 100_000]
             self._known.update(zip(part, self._count_new(part).tolist()))

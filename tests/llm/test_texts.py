@@ -143,7 +143,9 @@ def test_token_counts_equal_the_library(spark, odd_texts):
 
     path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     library = sentencepiece.SentencePieceProcessor(model_file=path)
-    texts = odd_texts + [" " * k + "b" + " " * k for k in range(45)] + ["▁ ▁▁x", "é́😀", "a" * 500]
+    rng = random.Random(8)
+    unspaced = ["".join(rng.choices(letters, k=60_000)) for letters in ("的一是不了在人有我他这中大来上国", "abcdefghijklmnopqrstuvwxyzABCDEFGH0123456789+/", ["the", "house", "of", "ing"])]
+    texts = odd_texts + unspaced + [" " * k + "b" + " " * k for k in range(45)] + ["▁ ▁▁x", "é́😀", "a" * 500]
     got = token_count.token_counts(corpus(spark, texts), path, limit=50).orderBy("doc_id").collect()
     want = [len(library.encode(t or "")) for t in texts]
     assert [r.n_tokens for r in got] == want and [r.over_limit for r in got] == [n > 50 for n in want]
