@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from paystar.llm.encoding import word_encoder
-from paystar.llm.tasks import as_texts, map_batches, read_file_bytes, staged
+from paystar.llm.tasks import as_texts, read_file_bytes, staged
 from paystar.session import join_path, ship_package
 
 _SCALE_BITS = 20
@@ -85,32 +85,40 @@ def _coder(counts: bytes) -> RangeCoder:
     return RangeCoder(np.frombuffer(counts, np.int64))
 
 
-def _tokens(docs: DataFrame, tokenizer: bytes, end_id: int, at_once: int = 500) -> DataFrame:
-    def encode(batch: pa.RecordBatch) -> pa.RecordBatch:
-        encoder = word_encoder(tokenizer)
+def _tokens(docs: DataFrame, tokenizer: bytes, end_id: int, n_ids: int, at_once: int = 500) -> DataFrame:
+    """(id, ids, counts): the ids of every document, and a row for each task with how often it met each id."""
+    ship_package(docs.sparkSession)
+
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoder, total, names = word_encoder(tokenizer), np.zeros(n_ids, np.int64), None
         end = np.array([end_id], encoder.dtype).tobytes()
-        ids = []
-        for start in range(0, batch.num_rows, at_once):
-            ids += [i + end for i in encoder.encode(as_texts(batch.column(1).slice(start, at_once)))]
-        return pa.RecordBatch.from_arrays([batch.column(0), pa.array(ids, pa.binary())], ["id", "ids"])
+        for batch in batches:
+            names = batch.column(0).slice(0, 0)
+            ids = []
+            for start in range(0, batch.num_rows, at_once):
+                part = [i + end for i in encoder.encode(as_texts(batch.column(1).slice(start, at_once)))]
+                total += np.bincount(np.frombuffer(b"".join(part), encoder.dtype), minlength=n_ids)
+                ids += part
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(ids, pa.binary()), pa.nulls(len(ids), pa.binary())], ["id", "ids", "counts"])
+        if names is not None:
+            yield pa.RecordBatch.from_arrays([pa.nulls(1, names.type), pa.nulls(1, pa.binary()), pa.array([total.tobytes()])], ["id", "ids", "counts"])
 
-    return map_batches(docs, encode, f"id {docs.schema['id'].dataType.simpleString()}, ids binary", encodes=True)
+    return docs.mapInArrow(encode, f"id {docs.schema['id'].dataType.simpleString()}, ids binary, counts binary")
 
 
-def _counts(tokens: DataFrame, dtype: np.dtype, n_ids: int) -> np.ndarray:
+def _counts(tokens: DataFrame, n_ids: int) -> np.ndarray:
     """How often each id occurs in all documents; a task sends one number for each id at most."""
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(n_ids, np.int64)
         for batch in batches:
-            for start in range(0, batch.num_rows, 500):
-                ids = b"".join(batch.column(0).slice(start, 500).to_pylist())
-                total += np.bincount(np.frombuffer(ids, dtype), minlength=n_ids)
+            for counts in batch.column(0):
+                total += np.frombuffer(counts.as_buffer(), np.int64)
         found = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(found.astype(np.int32)), pa.array(total[found])], ["id", "n"])
 
     counts = np.zeros(n_ids, np.int64)
-    for row in tokens.select("ids").mapInArrow(count, "id int, n bigint").groupBy("id").agg(F.sum("n").alias("n")).collect():
+    for row in tokens.where("counts is not null").select("counts").mapInArrow(add, "id int, n bigint").groupBy("id").agg(F.sum("n").alias("n")).collect():
         counts[row["id"]] = row["n"]
     return counts
 
@@ -130,8 +138,8 @@ def write_token_files(docs: DataFrame, tokenizer_path: str, path: str, id_col: s
     ship_package(spark)
     encoder = word_encoder(tokenizer)
     dtype, n_ids = encoder.dtype, max(encoder.vocabulary_size, end_id + 1)
-    tokens = staged(_tokens(docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")), tokenizer, end_id), "file-tokens")
-    counts = _counts(tokens, dtype, n_ids).tobytes()
+    tokens = staged(_tokens(docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")), tokenizer, end_id, n_ids), "file-tokens")
+    counts = _counts(tokens, n_ids).tobytes()
     id_type = tokens.schema["id"].dataType.simpleString()
     schema = _BLOCK.format(id=id_type)
 
@@ -159,7 +167,7 @@ def write_token_files(docs: DataFrame, tokenizer_path: str, path: str, id_col: s
             yield block(part)
 
     columns = [c.split(" ")[0] for c in schema.split(", ")]
-    ordered = tokens.repartitionByRange("id").sortWithinPartitions("id").withColumn("range", F.spark_partition_id())
+    ordered = tokens.where("ids is not null").select("id", "ids").repartitionByRange("id").sortWithinPartitions("id").withColumn("range", F.spark_partition_id())
     ordered.mapInArrow(encode, schema).write.parquet(join_path(path, "blocks"))
     spark.createDataFrame([(bytearray(counts),)], "counts binary").coalesce(1).write.parquet(join_path(path, "frequencies"))
 
