@@ -5,12 +5,12 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_EDGE_BLANKS = r"^\s+|\s+$"
+_BLANKS = " \t\n\x0b\f\r"
 
 
 def strip_blanks(text: Column) -> Column:
     """Remove surrounding white space (spaces, tabs, carriage returns, new lines)."""
-    return F.regexp_replace(text, _EDGE_BLANKS, "")
+    return F.btrim(text, F.lit(_BLANKS))
 
 
 def currency(code: Column) -> Column:

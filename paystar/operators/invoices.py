@@ -69,26 +69,23 @@ def invoice_lines(records: DataFrame, scope: list[str] | None = None) -> DataFra
     """Complete fee, claim and gift lines of records with an id, duplicates kept.
 
     One scan and one generator: the three kinds of line are built as arrays of
-    (type, entity_id, amount), filtered to complete lines, concatenated and inlined.
+    (type, entity_id, amount), concatenated and inlined. Amounts are converted and incomplete lines dropped
+    after that, where Spark compiles the expressions.
     A gift's entity_id is the payment id as decimal text.
     """
     scope = scope or []
     p = with_payload(records).where(F.col("id").isNotNull())
     fees = F.transform(
         F.coalesce(F.col(f"{PAYLOAD}.fees_payments"), F.array()),
-        lambda e: _typed_line("fee_payment", e["fee_id"], money_from_text(e["amount"])),
+        lambda e: _typed_line("fee_payment", e["fee_id"], e["amount"]),
     )
     claims = F.transform(
         F.coalesce(F.col(f"{PAYLOAD}.claims"), F.array()),
-        lambda e: _typed_line("claim", e["claim_id"], money_from_text(e["amount"])),
+        lambda e: _typed_line("claim", e["claim_id"], e["amount"]),
     )
-    gift_amount = money_from_text(F.col(f"{PAYLOAD}.gifts.amount"))
-    gift = F.array(_typed_line("gift", F.col("id").cast("bigint").cast("string"), gift_amount))
-    complete = F.filter(
-        F.concat(fees, claims, gift),
-        lambda x: x["entity_id"].isNotNull() & x["amount"].isNotNull(),
-    )
-    return p.select(*scope, F.col("id").cast("bigint").alias("id"), F.inline(complete))
+    gift = F.array(_typed_line("gift", F.col("id").cast("bigint").cast("string"), F.col(f"{PAYLOAD}.gifts.amount")))
+    lines = p.select(*scope, F.col("id").cast("bigint").alias("id"), F.inline(F.concat(fees, claims, gift)))
+    return lines.withColumn("amount", money_from_text(F.col("amount"))).where("entity_id is not null and amount is not null")
 
 
 def invoice_dim(records: DataFrame, scope: list[str] | None = None) -> DataFrame:

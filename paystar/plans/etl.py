@@ -3,8 +3,7 @@
 ``star_etl_run`` loads all records as one batch. ``star_etl_restart`` loads log file by
 log file with a durable ledger, so a run stopped after any step and started again ends
 as one clean run. ``incremental_log_load`` appends each logging day's new files and
-skips files already loaded. ``payments_upsert_by_id`` merges records into a fact table
-keyed by id, replacing an id's rows when a newer record arrives.
+skips files already loaded.
 
 Each table's built rows are written once to a batch folder with their broken contract
 rules; passing rows go from there to the warehouse table (sorted on its key) and
@@ -19,7 +18,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paystar.operators.contracts import broken_rules
-from paystar.operators.current import current_payments
 from paystar.operators.invoices import invoice_dim
 from paystar.operators.star import (
     conform_to_table,
@@ -28,7 +26,7 @@ from paystar.operators.star import (
     user_dim_build,
 )
 from paystar.plans.warehouse import Warehouse, clustered, rejects_rows, stage_dataset
-from paystar.schemas import PAYMENTS_FACT, STAR_TABLE_ORDER, STAR_TABLES
+from paystar.schemas import STAR_TABLE_ORDER, STAR_TABLES
 from paystar.session import join_path, path_exists
 from paystar.sources.records import bind_record_schema
 
@@ -183,44 +181,3 @@ def incremental_log_load(spark: SparkSession, records: DataFrame, root: str, on_
     days = records.groupBy("log_file").agg(F.to_date(F.min("logged_at")).alias("load_day"))
     return _load_new_files(spark, records, days, "load_day", root, on_step).select(
         "load_day", "table_name", F.col("n_loaded").cast("bigint").alias("n_loaded"), F.col("n_rejected").cast("bigint").alias("n_rejected"))
-
-
-# ---------------------------------------------------------------- merge by id
-
-
-def payments_upsert_by_id(
-    spark: SparkSession,
-    records: DataFrame,
-    fact_path: str,
-    n_buckets: int = 16,
-) -> None:
-    """Merge records into a fact table stored in id buckets, replacing an id's rows.
-
-    The newest record per id in the batch is built alone (ids are unique after the
-    pick, so the fact rows come from two in-place explodes). The buckets the batch
-    touches are rewritten: their stored rows minus the batch's ids, plus the new rows,
-    through dynamic partition overwrite. Untouched buckets are not read or written.
-    Batches must arrive in logged_at order; a later batch always wins.
-    """
-    newest = current_payments(records)
-    typed = bind_record_schema(newest)
-    new_rows = conform_to_table(payments_fact_build(typed, assume_unique_id=True), PAYMENTS_FACT)
-    bucket = F.pmod(F.xxhash64(F.col("id")), F.lit(n_buckets)).cast("int")
-    new_rows = new_rows.withColumn("_bucket", bucket)
-    if path_exists(spark, fact_path):
-        stored = spark.read.parquet(fact_path)
-        touched = new_rows.select("_bucket").distinct()
-        ids = new_rows.select("id").distinct()
-        kept = (stored.join(F.broadcast(touched), "_bucket", "left_semi")
-                .join(ids, "id", "left_anti"))
-        merged = kept.unionByName(new_rows)
-        # the merged buckets are read from the folder they replace: cut the lineage first
-        merged = merged.checkpoint(eager=True)
-    else:
-        merged = new_rows
-    (clustered(merged, ["id"], within=["_bucket"]).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy("_bucket").parquet(fact_path))
-
-
-def read_fact(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path).select(*PAYMENTS_FACT.column_names)

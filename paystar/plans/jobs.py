@@ -9,8 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paystar.functions.text import currency
-from paystar.operators import audits, contracts, current, graph, invoices, quality, revenue, star, stats, users
-from paystar.plans import etl, kept_reports, mart, reads
+from paystar.operators import audits, contracts, current, graph, invoices, patterns, quality, revenue, star, stats, users
+from paystar.plans import etl, kept_reports, mart, merged_fact, reads
 from paystar.plans import warehouse as wh_mod
 from paystar.schemas import PAYMENTS_FACT, STAR_TABLE_ORDER, STAR_TABLES, USER_DIM
 from paystar.session import fresh_dir, join_path, path_exists
@@ -214,15 +214,10 @@ def payments_upsert_by_id(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the records in two batches split at the median logging time."""
     recs = records(spark, data_dir)
     path = join_path(fresh_dir(spark, "upsert"), "payments_fact")
-    split = recs.agg(F.percentile_approx("logged_at", 0.5)).first()[0]
-    if split is None:
-        etl.payments_upsert_by_id(spark, recs, path)
-    else:
-        etl.payments_upsert_by_id(spark, recs.where(F.col("logged_at") < F.lit(split)), path)
-        etl.payments_upsert_by_id(spark, recs.where(F.col("logged_at") >= F.lit(split)), path)
-    if not path_exists(spark, path):
-        return spark.createDataFrame([], PAYMENTS_FACT.ddl())
-    return etl.read_fact(spark, path)
+    split = F.lit(recs.agg(F.percentile_approx("logged_at", 0.5)).first()[0])
+    for batch in (recs.where(F.col("logged_at") < split), recs.where(F.coalesce(F.col("logged_at") >= split, F.lit(True)))):
+        merged_fact.upsert_payments(spark, batch, path)
+    return merged_fact.read_fact(spark, path)
 
 
 def sql_database_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -474,6 +469,29 @@ def pseudonymised_export(spark: SparkSession, data_dir: str, secret: str = "exam
     return spark.read.parquet(path)
 
 
+def outstanding_fees(spark: SparkSession, data_dir: str) -> DataFrame:
+    return patterns.outstanding_fees(current_of(spark, data_dir))
+
+
+# ------------------------------------------------------------------ patterns
+
+
+def fees_bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
+    return patterns.fees_bought_together(current_of(spark, data_dir))
+
+
+def column_dependencies(spark: SparkSession, data_dir: str) -> DataFrame:
+    return patterns.column_dependencies(current_of(spark, data_dir))
+
+
+def collection_breaks_by_school(spark: SparkSession, data_dir: str) -> DataFrame:
+    return patterns.collection_breaks_by_school(current_of(spark, data_dir))
+
+
+def payer_identities(spark: SparkSession, data_dir: str) -> DataFrame:
+    return patterns.payer_identities(records(spark, data_dir))
+
+
 # ------------------------------------------------------------------ users and payers
 
 

@@ -16,6 +16,7 @@ from pyspark.sql import types as T
 from paystar.functions.dates import created_ts
 from paystar.functions.text import currency
 from paystar.plans.etl import BUILDERS
+from paystar.plans.warehouse import clustered, read_table
 from paystar.operators.star import conform_to_table, payments_fact_build
 from paystar.schemas import PAYMENTS_FACT, RAW_RECORD_COLUMNS, STAR_TABLE_ORDER, STAR_TABLES
 from paystar.session import join_path, path_exists
@@ -54,18 +55,22 @@ def write_first_arrivals(batch: DataFrame, path: str, batch_id: int, keep_withou
 
     The least row of an id wins by logged_at, log_file, then all columns, NULL lowest. The stored
     records are the memory of seen ids, and only those of earlier batches count, so that a batch
-    replayed after a stop gives the same rows again.
+    replayed after a stop gives the same rows again. They are stored in the order of their ids, and only files
+    whose range of ids meets the batch's are read.
     """
     spark, records = batch.sparkSession, batch.select(*RAW_RECORD_COLUMNS)
     rank = F.row_number().over(Window.partitionBy("id").orderBy(*_ORDER))
     firsts = records.where(F.col("id").isNotNull()).withColumn("_rank", rank).where("_rank = 1").drop("_rank")
     if path_exists(spark, path):
-        seen = spark.read.parquet(path).where((F.col("batch_id") < batch_id) & F.col("id").isNotNull()).select("id")
+        least, most = batch.agg(F.min("id"), F.max("id")).first()
+        # the schema is given, as a batch that was stopped may have left a folder without files
+        stored = spark.read.schema(T.StructType([*records.schema.fields, T.StructField("batch_id", T.LongType())])).parquet(path)
+        seen = stored.where((F.col("batch_id") < batch_id) & F.col("id").between(F.lit(least), F.lit(most))).select("id")
         firsts = firsts.join(seen, "id", "left_anti").select(*RAW_RECORD_COLUMNS)
     if keep_without_id:
         firsts = firsts.unionByName(records.where(F.col("id").isNull()))
     target = join_path(path, f"batch_id={batch_id}")
-    firsts.write.mode("overwrite").parquet(target)
+    clustered(firsts, ["id"]).write.mode("overwrite").parquet(target)
     return spark.read.schema(firsts.schema).parquet(target)
 
 
@@ -165,9 +170,7 @@ def stream_star_ingest(spark: SparkSession, source: str, root: str, checkpoint:
     run_available(stream.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint))
     counts = []
     for table in STAR_TABLE_ORDER:
-        path = join_path(root, table)
-        n = spark.read.parquet(path).count() if path_exists(spark, path) else 0
-        counts.append((table, n))
+        counts.append((table, read_table(spark, join_path(root, table), STAR_TABLES[table]).count()))
     return spark.createDataFrame(counts, "table_name string, n_rows bigint")
 
 

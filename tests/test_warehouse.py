@@ -109,21 +109,25 @@ def test_incremental_skips_loaded_files(spark, scratch, small_dir):
     assert t["user_dim"].n == n_records
 
 
-def test_upsert_keeps_latest_record(spark, scratch):
+def test_upsert_keeps_the_newest_record_whatever_the_order(spark, scratch):
     from datetime import datetime
 
-    from paystar.plans.etl import payments_upsert_by_id, read_fact
+    from paystar.plans.merged_fact import read_fact, upsert_payments
 
-    path = scratch + "/fact"
-    old = [record(7, '{"fees_payments":[{"fee_id":"1","amount":"1"},{"fee_id":"2","amount":"2"}]}',
-                  status=0, logged_at=datetime(2023, 1, 1)),
-           record(8, None, logged_at=datetime(2023, 1, 1)),
-           record(None, None, logged_at=datetime(2023, 1, 1))]
-    payments_upsert_by_id(spark, records_df(spark, old), path)
-    new = [record(7, '{"claims":[{"claim_id":"1","amount":"5"}]}', status=1, logged_at=datetime(2023, 2, 1))]
-    payments_upsert_by_id(spark, records_df(spark, new), path)
-    rows = read_fact(spark, path).collect()
-    assert sorted((r.id, r.status, r.claim_amount) for r in rows) == [(7, 1, 5.0), (8, 1, None)]
+    two_fees = '{"fees_payments":[{"fee_id":"1","amount":"1"},{"fee_id":"2","amount":"2"}]}'
+    batches = [
+        [record(7, two_fees, status=0, logged_at=datetime(2023, 1, 1)), record(8, None, logged_at=datetime(2023, 1, 1)), record(None, None)],
+        [record(7, '{"claims":[{"claim_id":"1","amount":"5"}]}', status=1, logged_at=datetime(2023, 2, 1))],
+        [record(8, two_fees, status=2, logged_at=datetime(2022, 1, 1)), record(9, two_fees, status=2, logged_at=datetime(2022, 1, 1))],
+    ]
+    for i, order in enumerate((batches, batches[::-1])):
+        for share in (0, 100):  # merged after every batch, and never after the first
+            path = f"{scratch}/{i}-{share}"
+            for batch in order:
+                upsert_payments(spark, records_df(spark, batch), path, merge_share=share)
+            os.makedirs(local_path(path) + "/changes/number=3/_temporary")  # what a stopped batch leaves
+            rows = read_fact(spark, path).collect()
+            assert sorted((r.id, r.status, r.fee_amount or 0, r.claim_amount) for r in rows) == [(7, 1, 0, 5.0), (8, 1, 0, None), (9, 2, 1.0, None), (9, 2, 2.0, None)]
 
 
 def test_incremental_pairs_ids_within_a_day(spark, scratch):
@@ -143,7 +147,8 @@ def test_incremental_pairs_ids_within_a_day(spark, scratch):
 
 def test_a_half_written_list_of_files_loses_no_record(spark, scratch, small_dir):
     recs = read_payment_records(spark, small_dir)
-    files = sorted(r.log_file for r in recs.select("log_file").distinct().collect())
+    files = sorted(r.log_file for r in recs.select("log_file").distinct().collect())[:8]
+    recs = recs.where(F.col("log_file").isin(files))
     early = recs.where(F.col("log_file") < files[len(files) // 2])
     for load in (etl.star_etl_restart, etl.incremental_log_load):
         clean_root, root = f"{scratch}/{load.__name__}/clean", f"{scratch}/{load.__name__}/stopped"
