@@ -12,10 +12,11 @@ from __future__ import annotations
 
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.evaluation import BinaryClassificationEvaluator
+from pyspark.ml.evaluation import BinaryClassificationEvaluator, MulticlassClassificationEvaluator
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import GeneralizedLinearRegression
+from pyspark.ml.tuning import ParamGridBuilder, TrainValidationSplit
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -58,12 +59,16 @@ def payment_status_model(current: DataFrame) -> DataFrame:
     stages.append(VectorAssembler(
         inputCols=[f"{c}_v" for c in cats] + ["amount", "n_fees", "n_claims", "hour", "month"],
         outputCol="features"))
-    stages.append(LogisticRegression(maxIter=50, regParam=0.01, standardization=True))
     # iterative solvers pass over the training rows many times: keep them cached
     train = data.where(~F.col("holdout")).persist()
-    model = Pipeline(stages=stages).fit(train)
+    features = Pipeline(stages=stages).fit(train)
+    regression = LogisticRegression(maxIter=50, standardization=True)
+    # most schools have few payments, so how far to trust them is tried out on a part of the training rows
+    strength = ParamGridBuilder().addGrid(regression.regParam, [0.01, 0.1, 1.0]).build()
+    log_loss = MulticlassClassificationEvaluator(metricName="logLoss")
+    best = TrainValidationSplit(estimator=regression, estimatorParamMaps=strength, evaluator=log_loss, trainRatio=0.75, seed=1).fit(features.transform(train))
     train.unpersist()
-    scored = model.transform(data.where(F.col("holdout")))
+    scored = best.transform(features.transform(data.where(F.col("holdout"))))
     auc = BinaryClassificationEvaluator(metricName="areaUnderROC").evaluate(scored)
     return scored.select(
         "id", F.col("label").cast("int").alias("actual_paid"),

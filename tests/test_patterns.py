@@ -108,4 +108,4 @@ def test_payer_identities(spark):
         pays(17, 4, "ab@example.com"), pays(18, 4, "ac@example.com"),
     ]
     got = {r.payment_user_id: (r.identity_id, r.n_ids) for r in patterns.payer_identities(records_df(spark, rows)).collect()}
-    assert got == {10: (10, 3), 11: (10, 3), 12: (10, 3)}
+    assert got == {10: (10, 3), 11: (10, 3), 12: (10, 3)} | {i: (i, 1) for i in range(13, 19)}
