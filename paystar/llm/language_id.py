@@ -154,31 +154,33 @@ def _parser(model: LanguageModel) -> _Parser:
 
 
 def predict(docs: DataFrame, model: LanguageModel, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """(id, lang_pred, score): the language of every whole text.
+    """(id, lang_pred, score, bits): the language of every whole text.
 
     ``score`` is how many bits the language saves against the next best one, as a share of
     the latter's, from 0 to 1. It is 1 when only one language was learned. Texts that are null
     or hold no letter are ``und`` with score 0, and so is every text if nothing was learned.
-    Equal bits go to the language that sorts first. Ids may be null or repeat.
+    Equal bits go to the language that sorts first. ``bits`` is what a character costs in that language: little where its
+    phrases are known, and far more in a language or script that was never learned. It is null for ``und``. Ids may be null or repeat.
     """
 
     def classify(batch: pa.RecordBatch) -> pa.RecordBatch:
-        names, scores = [], []
+        names, scores, costs = [], [], []
         parser = _parser(model) if model.languages else None
         texts, held = [], 0
 
         def settle() -> None:
             readable = [i for i, t in enumerate(texts) if t.any()] if parser else []
-            best, share = [UNDETERMINED] * len(texts), [0.0] * len(texts)
+            best, share, cost = [UNDETERMINED] * len(texts), [0.0] * len(texts), [None] * len(texts)
             if readable:
                 bits = parser.bits([texts[i] for i in readable])
                 order = np.argsort(bits, axis=1, kind="stable")
                 low = np.take_along_axis(bits, order, 1)
                 gain = 1 - low[:, 0] / low[:, 1] if bits.shape[1] > 1 else np.ones(len(readable))
-                for i, k, g in zip(readable, order[:, 0], gain):
-                    best[i], share[i] = model.languages[k], float(g)
+                for i, k, g, b in zip(readable, order[:, 0], gain, low[:, 0]):
+                    best[i], share[i], cost[i] = model.languages[k], float(g), float(b)
             names.extend(best)
             scores.extend(share)
+            costs.extend(cost)
 
         for text in as_texts(batch.column(1)):
             texts.append(_letters(text))
@@ -187,8 +189,8 @@ def predict(docs: DataFrame, model: LanguageModel, id_col: str = "doc_id", text_
                 settle()
                 texts, held = [], 0
         settle()
-        return pa.RecordBatch.from_arrays([batch.column(0), pa.array(names, pa.string()), pa.array(scores, pa.float64())],
-                                          [id_col, "lang_pred", "score"])
+        return pa.RecordBatch.from_arrays([batch.column(0), pa.array(names, pa.string()), pa.array(scores, pa.float64()), pa.array(costs, pa.float64())],
+                                          [id_col, "lang_pred", "score", "bits"])
 
     id_type = docs.schema[id_col].dataType.simpleString()
-    return map_batches(docs.select(id_col, text_col), classify, f"`{id_col}` {id_type}, lang_pred string, score double")
+    return map_batches(docs.select(id_col, text_col), classify, f"`{id_col}` {id_type}, lang_pred string, score double, bits double")

@@ -23,13 +23,14 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paystar.llm.tasks import as_texts, map_batches
+from paystar.llm.tasks import as_texts, map_batches, unused_name
 
 _CANDIDATE = re.compile(r"[A-Za-z0-9_+/.~-]{16,}={0,2}")
 _ASSIGNED = re.compile(r"[:=]\s*[\"'`]?$")
 
 # names whose values may be secret, and those among them that nearly always hold one
-_STRONG_NAME = r"(?:credential|passphrase|passwd|passwor[dt]|pwd|secret|(?<![a-z])(?:pass|pw)(?![a-z]))"
+_STRONG_NAME = (r"(?:credential|passphrase|passwd|passwor[dt]|pwd|secret|mot[ _-]?de[ _-]?passe|contrase(?:ñ|n|ni)a|kennwort|geheimnis|senha|"
+                r"(?<![a-z])(?:pass|pw|mdp|clave)(?![a-z]))")
 _SECRET_NAME = rf"(?:api|auth|bearer|client|key|private|token|{_STRONG_NAME})"
 # what stands between such a name and its value's sign: the rest of the name, quotes or brackets, a type
 _TO_SIGN = r"[\w.-]{0,40}[\"'`\])]{0,3}(?:\s*:\s*\w{1,20})?\s*"
@@ -43,7 +44,10 @@ _OPTION = re.compile(rf"(?<![\w-])--(?=[\w-]{{0,40}}{_SECRET_NAME})[\w-]{{1,80}}
 _TAGGED = re.compile(rf"<(?=[\w:.-]{{0,40}}{_SECRET_NAME})[\w:.-]{{1,80}}>([^<\n]+)</", re.I)
 # a number and a slash after the host are a port and a path
 _IN_URL = re.compile(r"://[^\s/:@\"'`<>]*:([^\s/\"'`<>]+(?=@)|(?!\d{1,5}/)(?:(?!://)[^\s\"'`<>])+?(?=@))")
-_URL_USER = re.compile(r"://[^\s/:@]*:$")
+_LOGIN = re.compile(r"(?<![\w-])(?:-u|--user)[ =]+[\"']?[\w.@-]+:([^\s\"'`]+)")
+_URL_USER = re.compile(r"(?:://[^\s/:@]*|(?<![\w-])(?:-u|--user)[ =]+[\"']?[\w.@-]+):$")
+_IN_LINK = re.compile(r"://[^\s\"'<>]*$")
+_FILE_AFTER = re.compile(r"\s+\*?[\w-]+(?:\.[\w-]+)*\.[a-z]\w{0,4}\b")
 # values that only refer to a secret: variables, templates, calls, masks
 _REFERENCE = re.compile(r"\$|%[\w(]|\{.*\}?$|<.*>?$|\[.*\]?$|[A-Za-z_][\w.]*[(\[]|[a-z_]\w*(?:\.[a-z_]\w*)+$|(\W|[xX0])\1*$")
 _PLACEHOLDER = re.compile("changeme|default|empty|enter|example|false|field|forgot|hidden|input|invalid|missing|must|none|null|number|optional|passw(?:or)?d|"
@@ -93,6 +97,8 @@ def features(text: str, start: int, end: int) -> list[float]:
         sum(len(m[0]) for m in _PLACEHOLDER.finditer(token.lower())) / n,
         sum(map(str.isspace, token)) / n,
         float(len(set(kinds))),
+        float(bool(_IN_LINK.search(text[max(0, start - 100) : start]))),
+        float(bool(_FILE_AFTER.match(text, end, end + 60))),
     ]
 
 
@@ -102,7 +108,7 @@ def assigned_values(text: str) -> set[tuple[int, int]]:
     A value in quotes ends with them. Any other ends at white space, a quote, a tag or the next assignment,
     less the punctuation after it.
     """
-    out = {m.span(1) for pattern in (_TAGGED, _IN_URL) for m in pattern.finditer(text)}
+    out = {m.span(1) for pattern in (_TAGGED, _IN_URL, _LOGIN) for m in pattern.finditer(text)}
     settled = {start for start, _ in out}
     signs = [m.end() for m in _SIGN.finditer(text) if m.end() not in settled and _NAMED.search(text[max(0, m.start() - 100) : m.start()])]
     plain_end = 0
@@ -184,12 +190,18 @@ def labelled_findings(n: int = 3000, seed: int = 5) -> list[tuple[str, int, int,
             text = f"{filler()} {before}"
             out.append((f"{text}{token}{after} {filler()}", len(text), len(text) + len(token), secret))
             continue
+        after = ""
         if secret:
             word = rng.choice(SECRET_WORDS)
             token = rng.choice((lambda: pick(hexadecimal, 32, 64), lambda: pick(alphanumeric, 20, 60), lambda: pick(alphanumeric + "_-", 24, 48),
                                 lambda: pick(string.ascii_uppercase + string.digits, 16, 24), lambda: pick(alphanumeric + "+/", 32, 88) + rng.choice(("", "=", "==")),
                                 lambda: ".".join(pick(alphanumeric + "_-", 16, 60) for _ in range(rng.randint(2, 3)))))()
-            before = rng.choice((f"{word} = \"", f"{word}: ", f"{word}=", f"my_{word} = '", f"{word} "))
+            before = rng.choice((f"{word} = \"", f"{word}: ", f"{word}=", f"my_{word} = '", f"{word} ", f"https://{pick(string.ascii_lowercase, 4, 9)}.com/v1?{word}="))
+        elif rng.random() < 0.15:
+            site = f"https://www.{pick(string.ascii_lowercase, 4, 9)}.com/{rng.choice(COMMON_WORDS)}"
+            before, token, after = rng.choice((
+                (f"{site}?{rng.choice(('list', 'v', 'id', 'page', 'ref'))}=", pick(alphanumeric + "_-", 16, 40), ""), (f"{site}/", pick(alphanumeric + "_-", 16, 40), ""),
+                ("", pick(hexadecimal, 64, 64), f"  {name()}.{rng.choice(('zip', 'gz', 'iso', 'txt'))}"), ("", pick(hexadecimal, 32, 40), f" *{name()}.tar.gz")))
         else:
             word = rng.choice(HARMLESS_WORDS)
             before, token = rng.choice((
@@ -203,7 +215,7 @@ def labelled_findings(n: int = 3000, seed: int = 5) -> list[tuple[str, int, int,
         if rng.random() < 0.2:
             before, token = before.upper(), token.upper()
         text = f"{filler()} {before}"
-        out.append((f"{text}{token}{'\"' if before.endswith('\"') else ''} {filler()}", len(text), len(text) + len(token), secret))
+        out.append((f"{text}{token}{'\"' if before.endswith('\"') else ''}{after} {filler()}", len(text), len(text) + len(token), secret))
     return out
 
 
@@ -238,13 +250,14 @@ def find_secrets(docs: DataFrame, model: PipelineModel | None = None, id_col: st
 
 def redact(docs: DataFrame, findings: DataFrame, id_col: str = "doc_id", text_col: str = "text", mark: str = "[secret]") -> DataFrame:
     """``docs`` with every found secret replaced by ``mark``, overlapping ones by a single one; all rows and columns stay."""
-    spans = findings.groupBy(F.col("row").alias("_row")).agg(F.sort_array(F.collect_set(F.struct("start", (-F.col("length")).alias("less")))).alias("_spans"))
+    row, spans = unused_name(docs, "secret_row"), unused_name(docs, "secret_spans")
+    found = findings.groupBy(F.col("row").alias(row)).agg(F.sort_array(F.collect_set(F.struct("start", (-F.col("length")).alias("less")))).alias(spans))
     text = F.col(f"`{text_col}`")
     upto = lambda done, end: F.substring(text, done + 1, end - done)
     clean = F.aggregate(
-        "_spans", F.struct(F.lit("").alias("out"), F.lit(0).alias("done")),
+        spans, F.struct(F.lit("").alias("out"), F.lit(0).alias("done")),
         lambda t, s: F.struct(F.when(s["start"] < t["done"], t["out"]).otherwise(F.concat(t["out"], upto(t["done"], s["start"]), F.lit(mark))).alias("out"),
                               F.greatest(t["done"], s["start"] - s["less"]).alias("done")),
         lambda t: F.concat(t["out"], upto(t["done"], F.length(text))))
-    joined = docs.join(spans, F.xxhash64(id_col, text_col) == F.col("_row"), "left")
-    return joined.select(*(F.when(F.col("_spans").isNull(), text).otherwise(clean).alias(c) if c == text_col else F.col(f"`{c}`") for c in docs.columns))
+    joined = docs.join(found, F.xxhash64(id_col, text_col) == F.col(row), "left")
+    return joined.select(*(F.when(F.col(spans).isNull(), text).otherwise(clean).alias(c) if c == text_col else F.col(f"`{c}`") for c in docs.columns))

@@ -10,7 +10,7 @@ def test_rows_are_judged_one_by_one(spark, scratch):
     text = lambda: " ".join("".join(rng.choices("abcdefghij", k=5)) for _ in range(60))  # made up for the test
     clean, item, copied, other = (text() for _ in range(4))
     rows = [(None, clean, "en"), (None, "123 456", "en"), (None, f"{text()} {item}", "en"), (7, copied, "en"), (7, copied, "en"), (9, copied, "en"),
-            (None, copied, "en"), (None, other, "en"), (None, other, "en")]
+            (None, copied, "en"), (None, other, "en"), (None, other, "en"), (None, "Все счастливые семьи похожи друг на друга. " * 3, None), (None, "的一是不了在人有我他这中大来上国" * 9, None)]
     spark.createDataFrame([(1, item)], "item_id bigint, text string").write.parquet(f"{scratch}/benchmark.parquet")
     docs = spark.createDataFrame(rows, "doc_id bigint, text string, lang string")
     for name, stage in corpus_pipeline.STAGES[:3]:

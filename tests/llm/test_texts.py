@@ -236,10 +236,12 @@ def test_short_passwords_are_found_and_placeholders_stay(spark):
         ('password = "', "Summer2024!", '"'), ("db_password=", "S3cr3t#pass", " host=db"), ("see postgres://admin:", "pa55word", "@host/db"),
         ('{"user": "eva", "password": "', "hunter2", '"}'), ("PWD='", "Tr0ub4dor&3", "'"), ("mysql://root:", "p@ss#1word", "@db.local/x"),
         ("run --password ", "Blue42moon", " now"), ("<password>", "x9!kkw2", "</password>"), ("passwd: ", "пароль77", ", then log in"),
+        ("mot de passe : ", "Soleil2024!", ""), ("contraseña: ", "Verano2024!", ""), ("Kennwort: ", "Sommer2024!", ""), ("curl -u admin:", "Blue42moon!", " http://host"),
     ]
     harmless = ['password: string', 'password = "${DB_PASSWORD}"', "token = get_token()", "The key: patience", "https://host:8080/a@b", "password: required",
-                'key = "name"', "password=self.password", "api: v2", 'password: "Please enter your new password"']
-    docs = corpus(spark, [a + b + c for a, b, c in secret] + harmless)
+                'key = "name"', "password=self.password", "api: v2", 'password: "Please enter your new password"',
+                "https://www.youtube.com/playlist?list=PLrAXtmErZgOeiKm4sgNOknGvNjby9efdf", f"{'9f86d081884c7d65' * 4}  release.tar.gz"]
+    docs = corpus(spark, [a + b + c for a, b, c in secret] + harmless).selectExpr("*", "1 as secret_row", "2 as SECRET_SPANS", "3 as row")
     got = {r.doc_id: r.text for r in secrets.redact(docs, secrets.find_secrets(docs)).collect()}
     assert [got[i] for i in range(len(secret))] == [a + "[secret]" + c for a, _, c in secret]
     assert [got[len(secret) + i] for i in range(len(harmless))] == harmless
