@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from paystar.llm import decontamination, language_id, near_duplicates, secrets
 from paystar.llm.packing import pack
 from paystar.llm.queries import held_out, tokenizer_path
-from paystar.llm.tasks import staged
+from paystar.llm.tasks import staged, unused_name
 from paystar.sources.records import read_table
 
 
@@ -27,10 +27,16 @@ def _without(docs: DataFrame, rows: DataFrame) -> DataFrame:
 
 
 def keep_readable(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Number the documents, and drop those in no known language: those with no letter or no text."""
+    """Number the documents, and drop those in no known language: those with no letter or no text, and those that parse like unknown text.
+
+    Held-out documents in the learned languages take up to 4.7 bits a character, and other languages 6.4 or more. Short texts vary
+    more, so they are given more.
+    """
     docs = staged(docs.withColumn(ROW, F.monotonically_increasing_id()), "corpus-rows")  # written, as a second scan might number them otherwise
     found = language_id.predict(docs, language_id.fit(docs.where(~held_out())), id_col=ROW)
-    return _without(docs, found.where(F.col("lang_pred") == language_id.UNDETERMINED))
+    verdict = unused_name(docs, "language")
+    unknown = (F.col(f"{verdict}.lang_pred") == language_id.UNDETERMINED) | (F.col(f"{verdict}.bits") > 6 + 100 / F.length("text"))
+    return docs.join(found.select(ROW, F.struct("lang_pred", "bits").alias(verdict)), ROW).where(~unknown).select(*docs.columns)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
