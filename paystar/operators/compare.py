@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -21,10 +21,15 @@ def row_differences(expected: DataFrame, stored: DataFrame) -> DataFrame:
     )
 
 
-def table_digest(table: DataFrame) -> tuple:
-    """The number of rows and two sums of row hashes: equal for equal tables, whatever the order of their rows."""
-    columns = sorted(table.columns)
+def digest_sums(columns: list[str]) -> list[Column]:
+    """Aggregates that are equal for equal rows, whatever their order: the number of rows and two sums of their hashes."""
+    columns = sorted(columns)
     # hashes skip NULL, so that NULL and its neighbour's value could change places unnoticed
     row = [F.col(c) for c in columns] + [F.col(c).isNull() for c in columns]
-    sums = [F.sum(F.xxhash64(F.lit(seed), *row).cast("decimal(38,0)")) for seed in (1, 2)]
-    return tuple(table.agg(F.count(F.lit(1)), *sums).first())
+    sums = [F.sum(F.xxhash64(F.lit(seed), *row).cast("decimal(38,0)")).alias(f"sum_{seed}") for seed in (1, 2)]
+    return [F.count(F.lit(1)).alias("n_rows"), *sums]
+
+
+def table_digest(table: DataFrame) -> tuple:
+    """The number of rows of a table and two sums of their hashes."""
+    return tuple(table.agg(*digest_sums(table.columns)).first())

@@ -10,11 +10,11 @@ from pyspark.sql import functions as F
 
 from paystar.functions.text import currency
 from paystar.operators import audits, contracts, current, graph, invoices, patterns, quality, revenue, star, stats, users
-from paystar.plans import etl, kept_reports, mart, merged_fact, reads
+from paystar.plans import deliveries, etl, kept_reports, mart, merged_fact, reads
 from paystar.plans import warehouse as wh_mod
 from paystar.schemas import PAYMENTS_FACT, STAR_TABLE_ORDER, STAR_TABLES, USER_DIM
 from paystar.session import fresh_dir, join_path, path_exists
-from paystar.sources import jdbc, json_lines, log_files, log_schema
+from paystar.sources import jdbc, json_lines, log_files, log_schema, refused
 from paystar.sources.records import bind_record_schema, read_payment_records, read_table
 
 # ------------------------------------------------------------------ inputs
@@ -235,6 +235,12 @@ def payment_mart_build(spark: SparkSession, data_dir: str) -> DataFrame:
     return mart.payment_totals(mart.build_mart(spark, records(spark, data_dir), fresh_dir(spark, "mart")))
 
 
+def school_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write each school's own payments and lines, and return the manifest."""
+    root = fresh_dir(spark, "deliveries")
+    return deliveries.deliver_to_schools(spark, records(spark, data_dir), join_path(root, "schools"), join_path(root, "stage"))
+
+
 def revenue_report_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the revenue report up to date in two updates, and return the log of its changes."""
     recs, root = records(spark, data_dir), fresh_dir(spark, "revenue")
@@ -300,6 +306,11 @@ def log_document_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     return log_files.log_document_inventory(_docs(spark, data_dir))
 
 
+def refused_log_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Refused files and array elements as they were written, kept as a table."""
+    return wh_mod.stage_dataset(refused.refused_log_records(_docs(spark, data_dir)), fresh_dir(spark, "logs"), "refused")
+
+
 def log_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     return log_schema.log_schema_drift(_lines(spark, data_dir), _docs(spark, data_dir))
 
