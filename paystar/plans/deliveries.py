@@ -26,9 +26,11 @@ class DeliveryDiffers(RuntimeError):
 def _store(rows: DataFrame, path: str) -> DataFrame:
     """Write the rows in one folder a school, and read them back.
 
-    Ranges over school and id keep a small school in few files, and spread a large one over many tasks.
+    Ranges over school and id keep a small school in few files, and spread a large one over many tasks. Their number is fixed, as
+    Spark would merge small ranges into one task, which then writes the files of all schools one by one.
     """
-    clustered(rows, ["id"], within=[SCHOOL]).write.partitionBy(SCHOOL).parquet(path)
+    n_ranges = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    clustered(rows, ["id"], within=[SCHOOL], n_files=n_ranges).write.partitionBy(SCHOOL).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
