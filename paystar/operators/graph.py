@@ -28,12 +28,20 @@ def _canonical(edges: DataFrame) -> DataFrame:
     )
 
 
+def _beside(minima: DataFrame) -> DataFrame:
+    """Minima dealt by their value: the join with them then shuffles both sides itself, and Spark can split a hub's edges over tasks.
+
+    Taken straight from their aggregate, they would tie the join to its partitions.
+    """
+    return minima.repartition("_m")
+
+
 def _large_star(e: DataFrame) -> DataFrame:
     """Link every larger neighbour of u to the smallest vertex of u's closed neighbourhood."""
     sym = e.unionByName(e.select(F.col("v").alias("u"), F.col("u").alias("v")))
     m = sym.groupBy("u").agg(F.min("v").alias("_m")).select(
         "u", F.least(F.col("u"), F.col("_m")).alias("_m"))
-    out = sym.join(m, "u").where(F.col("v") > F.col("u")).select(
+    out = sym.join(_beside(m), "u").where(F.col("v") > F.col("u")).select(
         F.col("v").alias("u"), F.col("_m").alias("v"))
     return _canonical(out)
 
@@ -41,7 +49,7 @@ def _large_star(e: DataFrame) -> DataFrame:
 def _small_star(e: DataFrame) -> DataFrame:
     """Link u and its smaller neighbours to the smallest of them."""
     m = e.groupBy("u").agg(F.min("v").alias("_m"))
-    leaves = e.join(m, "u").select(F.col("v").alias("u"), F.col("_m").alias("v"))
+    leaves = e.join(_beside(m), "u").select(F.col("v").alias("u"), F.col("_m").alias("v"))
     centre = m.select(F.col("u"), F.col("_m").alias("v"))
     return _canonical(leaves.unionByName(centre))
 
