@@ -148,12 +148,12 @@ def _confirmed_edges(texts: DataFrame, sets: DataFrame, threshold: int, block_sh
 
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", threshold: int = 75,
-                    parts: int = 8, part_hashes: int = 2, block_shingles: int = 1_000_000) -> DataFrame:
+                    parts: int = 12, part_hashes: int = 3, block_shingles: int = 1_000_000) -> DataFrame:
     """(id, n_shingles, component_id, kept): one row per document with the smallest id linked to it.
 
     ``threshold`` is the least similarity in hundredths. With the defaults, a pair at similarity
-    0.75 meets in some table with probability 0.997, and at 0.8 with 0.9997. Documents without
-    words are linked with nothing. Rows that repeat an id count as one document where links are
+    0.75 meets in some table with probability 0.997, and at 0.8 with 0.9996. At 0.35, as between texts from one template, it is
+    0.17, and at 0.2 it is 0.008. Documents without words are linked with nothing. Rows that repeat an id count as one document where links are
     followed. Rows with a null id are kept, and their component is that of their equals, if any.
     """
     texts = docs.select(F.col(id_col).cast("bigint").alias("id"), F.col(text_col).alias("text"))

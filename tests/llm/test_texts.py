@@ -6,6 +6,7 @@ import os
 import random
 import re
 import zlib
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -218,6 +219,30 @@ def test_benchmark_copies_are_found(spark, odd_texts):
     assert got[n, 0].similarity == 1 and got[n, 0].first_word == 50 and abs(got[n + 2, 2].similarity - 51 / 61) < 1e-9
 
 
+def test_edited_benchmark_copies_are_found(spark):
+    """Copies with one to five words changed, added or left out, against the best window of all."""
+    rng = random.Random(21)
+    items = [words(rng, rng.randint(40, 260)) for _ in range(30)]
+    texts = []
+    for item in items:
+        for n_edits in range(1, 6):
+            copy = list(item)
+            for place in sorted(rng.sample(range(len(item)), n_edits), reverse=True):
+                copy[place : place + 1] = rng.choice([["changed"], [], [copy[place], "added"]])
+            texts.append(words(rng, 30) + copy + words(rng, 30))
+
+    def similarity(window, item):
+        a, b = (Counter(tuple(w[i : i + 5]) for i in range(len(w) - 4)) for w in (window, item))
+        return (a & b).total() / (a | b).total()
+
+    expected = {(d, d // 5) for d, t in enumerate(texts)
+                if max(similarity(t[k : k + len(items[d // 5])], items[d // 5]) for k in range(len(t) - len(items[d // 5]) + 1)) >= 0.75}
+    benchmark = spark.createDataFrame([(i, " ".join(w)) for i, w in enumerate(items)], "item_id bigint, text string")
+    got = {(r.doc_id, r.item_id) for r in decontamination.contaminated(corpus(spark, [" ".join(t) for t in texts]), benchmark).collect()}
+    assert len(expected) > 80 and got <= expected
+    assert len(got) >= 0.9 * len(expected)
+
+
 def test_secrets_are_told_from_lookalikes(spark):
     findings = secrets.labelled_findings(900, seed=11)  # made-up tokens, not those of the training
     docs = corpus(spark, [t for t, *_ in findings] + [None, ""])
