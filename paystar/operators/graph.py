@@ -29,11 +29,11 @@ def _canonical(edges: DataFrame) -> DataFrame:
 
 
 def _beside(minima: DataFrame) -> DataFrame:
-    """Minima dealt by their value: the join with them then shuffles both sides itself, and Spark can split a hub's edges over tasks.
+    """Minima dealt by whole rows: the join with them then shuffles both sides itself, and Spark can split a hub's edges over tasks.
 
     Taken straight from their aggregate, they would tie the join to its partitions.
     """
-    return minima.repartition("_m")
+    return minima.repartition("u", "_m")
 
 
 def _large_star(e: DataFrame) -> DataFrame:
