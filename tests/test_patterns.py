@@ -80,6 +80,14 @@ def test_column_dependencies(spark, small_dir, current):
         assert counts == (sum(c.total() for c in values.values()), len(values), sum(c.total() - max(c.values()) for c in values.values()))
 
 
+def test_single_values_are_counted_together(spark):
+    """Fields of made-up rows: the first differs in every row, the second has one pair of equal values and a NULL."""
+    values = "row bigint, fields array<struct<a: bigint, b: int>>"
+    rows = spark.createDataFrame([(0, [(10, 1), (7, 1)]), (1, [(11, 1), (7, 1)]), (2, [(12, 1), (8, 1)]), (3, [(13, 1), None])], values)
+    marked = patterns._with_single_values(rows)
+    assert {r.row: r.single for r in marked.collect()} == {0: 0b01, 1: 0b01, 2: 0b11, 3: 0b01}
+
+
 def test_collection_breaks(spark, small_dir):
     from paystar.functions.dates import created_day
 
