@@ -97,9 +97,11 @@ def repair_star_tables(spark: SparkSession, records: DataFrame, warehouse_root:
 COMPACTION_SCHEMA = "table_name string, n_rows bigint, n_files_before bigint, n_files_after bigint"
 
 
-def compact_star_tables(spark: SparkSession, warehouse_root: str, file_bytes: int = 256 << 20) -> DataFrame:
-    """Rewrite each star table in sorted files of about ``file_bytes``: (table_name, n_rows, n_files_before, n_files_after).
+def compact_star_tables(spark: SparkSession, warehouse_root: str, file_bytes: int = 256 << 20, file_rows: int = 2_000_000) -> DataFrame:
+    """Rewrite each star table in sorted files: (table_name, n_rows, n_files_before, n_files_after).
 
+    A file has about ``file_bytes`` or ``file_rows``, whichever is less. One task sorts the rows of a file, and well-compressed rows need many
+    times their stored size in memory.
     The new files are range-partitioned on the table's sort key, so that a lookup skips most of them. They replace the
     old ones only if both hold the same rows, each as often. A table without files is left alone.
     """
@@ -112,9 +114,10 @@ def compact_star_tables(spark: SparkSession, warehouse_root: str, file_bytes: in
             out.append((table, 0, 0, 0))
             continue
         rewrite = Rewrite(wh, STAR_TABLES[table])
-        new = rewrite.write(old, n_files=min(n_before, math.ceil(stored_bytes(spark, wh.path(table)) / file_bytes)))
-        digest = table_digest(new)
-        if digest != table_digest(old):
+        digest = table_digest(old)
+        n_files = math.ceil(max(stored_bytes(spark, wh.path(table)) / file_bytes, digest[0] / file_rows))
+        new = rewrite.write(old, n_files=min(n_before, n_files))
+        if table_digest(new) != digest:
             raise RuntimeError(f"the merged files of {table} don't hold the rows of the old ones")
         rewrite.publish()
         out.append((table, digest[0], n_before, len(new.inputFiles())))

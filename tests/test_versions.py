@@ -96,6 +96,17 @@ def test_compacted_files_are_sorted_and_apart(spark, scratch, small_dir):
             assert keys == sorted(keys)
 
 
+def test_compaction_bounds_the_rows_that_one_task_sorts(spark, scratch, small_dir):
+    records = read_payment_records(spark, small_dir)
+    wh = Warehouse(spark, scratch + "/wh")
+    for part in range(3):
+        etl.star_etl_run(spark, records.where(f"coalesce(id, 0) % 3 = {part}"), wh.root, scratch + "/load")
+    before = contents(wh)
+    got = versions.compact_star_tables(spark, wh.root, file_rows=300).collect()
+    assert contents(wh) == before
+    assert all(1 < r.n_files_after <= r.n_files_before for r in got)
+
+
 def test_no_tables(spark, scratch):
     assert all(r.n_rows == r.n_files_before == 0 for r in versions.compact_star_tables(spark, scratch + "/none").collect())
 
