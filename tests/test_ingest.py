@@ -51,3 +51,12 @@ def test_log_bodies(spark, scratch):
     assert (inv["d/1.json"].readable, inv["d/1.json"].n_elements, inv["d/1.json"].n_rejected) == (True, 3, 2)
     assert (inv["d/2.json"].readable, inv["d/2.json"].n_elements) == (True, 0)
     assert inv["d/3.json"].readable is False
+
+
+def test_scanned_logs_have_the_fields_of_all_files(spark, scratch):
+    """Made-up log files: one starts with a byte-order mark, and their fields differ."""
+    docs = spark.createDataFrame([("a", '\ufeff[{"id": 1},\n {"id": 2}]'), ("b", '[{"id": 2.5, "name": "x"}]')], "log_file string, body string")
+    log_files.write_log_bodies(docs, scratch + "/logs")
+    rows = log_files.scan_log_folder(spark, scratch + "/logs")
+    assert rows.columns == ["id", "name", "log_file"]
+    assert sorted(map(tuple, rows.collect()), key=str) == [(1.0, None, "a"), (2.0, None, "a"), (2.5, "x", "b")]
