@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from paystar.operators.compare import row_differences, table_digest
 from paystar.operators.star import conform_to_table
 from paystar.plans.etl import build_and_check, stage_typed_records
-from paystar.plans.warehouse import Warehouse, read_table, write_sorted
+from paystar.plans.warehouse import Warehouse, read_table, stage_dataset, write_sorted
 from paystar.schemas import STAR_TABLE_ORDER, STAR_TABLES, TableSpec
 from paystar.session import create_marker, join_path, list_names, path_exists, stored_bytes
 
@@ -82,7 +82,9 @@ def repair_star_tables(spark: SparkSession, records: DataFrame, warehouse_root:
     for table in STAR_TABLE_ORDER:
         spec = STAR_TABLES[table]
         rewrite = Rewrite(wh, spec)
-        clean = rewrite.write(conform_to_table(build_and_check(staged, table, []).where(F.size("_broken") == 0), spec))
+        # stored first, as finding the ranges of a sorted write would build the rows once more
+        built = conform_to_table(build_and_check(staged, table, []).where(F.size("_broken") == 0), spec)
+        clean = rewrite.write(stage_dataset(built, join_path(work_root, "built"), table))
         path = join_path(work_root, "differences", table)
         row_differences(clean, wh.read(table)).write.mode("overwrite").parquet(path)
         n_missing, n_surplus = spark.read.parquet(path).agg(F.sum("n_missing"), F.sum("n_surplus")).first()

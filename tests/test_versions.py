@@ -107,6 +107,13 @@ def test_compaction_bounds_the_rows_that_one_task_sorts(spark, scratch, small_di
     assert all(1 < r.n_files_after <= r.n_files_before for r in got)
 
 
+def test_repair_builds_each_table_once(spark, scratch, loaded):
+    """The compared and the published rows both come from one stored build."""
+    records, wh = loaded
+    for r in versions.repair_star_tables(spark, records, wh.root, scratch + "/work").collect():
+        assert spark.read.parquet(f"{scratch}/work/built/{r.table_name}").count() == r.n_rows
+
+
 def test_no_tables(spark, scratch):
     assert all(r.n_rows == r.n_files_before == 0 for r in versions.compact_star_tables(spark, scratch + "/none").collect())
 
