@@ -57,13 +57,25 @@ def _signatures(texts: DataFrame, parts: int, part_hashes: int) -> DataFrame:
     return map_batches(texts, sign, "id bigint, n_shingles bigint, set_digest binary, left array<bigint>, right array<bigint>")
 
 
+def _shared_parts(sets: DataFrame) -> DataFrame:
+    """(vertex, left, right): each document's parts that another document has too.
+
+    Documents meet only under keys of such parts, and few texts have many. So most keys are never formed.
+    """
+    sides = [F.transform(side, lambda value, i: F.struct(F.lit(side).alias("side"), F.xxhash64(F.lit(side), i, value).alias("part")))
+             for side in ("left", "right")]
+    parts = sets.select("set_digest", "vertex", F.explode(F.concat(*sides)).alias("p")).select("set_digest", "vertex", "p.*")
+    # read back from files, a join with it can split a part that many documents share
+    shared = staged(parts.groupBy("part").agg(F.min("vertex").alias("v"), F.max("vertex").alias("last")).where("v < last").select("part"), "near-parts")
+    of = lambda side: F.collect_list(F.when(F.col("side") == side, F.col("part"))).alias(side)
+    return parts.join(shared, "part").groupBy("set_digest", "vertex").agg(of("left"), of("right")).select("vertex", "left", "right")
+
+
 def _candidate_edges(sets: DataFrame) -> DataFrame:
     """(u, v): each document that shares a key, with the smallest document of that key."""
-    keys = (
-        sets.select("vertex", "right", F.posexplode("left").alias("i", "a"))
-        .select("vertex", "i", "a", F.posexplode("right").alias("j", "b"))
-        .select("vertex", F.xxhash64("i", "j", "a", "b").alias("key"))
-    )
+    shared = staged(_shared_parts(sets), "near-shared")
+    keys = shared.select("vertex", "right", F.explode("left").alias("a")).select("vertex", "a", F.explode("right").alias("b")).select(
+        "vertex", F.xxhash64("a", "b").alias("key"))
     # read back from files, a join with it can split a key that many documents share
     first = staged(keys.groupBy("key").agg(F.min("vertex").alias("v"), F.max("vertex").alias("last")).where("v < last"), "near-keys")
     return keys.join(first.select("key", "v"), "key").where("vertex > v").select(F.col("vertex").alias("u"), "v").distinct()

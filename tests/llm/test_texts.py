@@ -64,6 +64,17 @@ def test_near_duplicates_match_all_pairs(spark, odd_texts):
         assert sorted(map(tuple, got)) == [(i, len(s), root[i], root[i] == i) for i, s in enumerate(sets)]
 
 
+def test_keys_are_formed_only_from_parts_that_documents_share(spark):
+    rng = random.Random(21)
+    base = words(rng, 80)
+    texts = [" ".join(base), " ".join(base + ["more"])] + [" ".join(words(rng, 80)) for _ in range(20)]  # made up; only the first two are alike
+    sets = near_duplicates._signatures(corpus(spark, texts).select("doc_id", "text"), 12, 3).withColumnRenamed("id", "vertex")
+    shared = near_duplicates._shared_parts(sets).collect()
+    assert {r.vertex for r in shared} == {0, 1}
+    assert all(r.left and r.right and len(r.left) <= 12 for r in shared)
+    assert [tuple(r) for r in near_duplicates._candidate_edges(sets).collect()] == [(1, 0)]
+
+
 def test_repeated_bytes_match_all_windows(spark, odd_texts):
     rng = random.Random(3)
     passage = " ".join(words(rng, 200))
