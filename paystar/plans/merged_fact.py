@@ -9,6 +9,8 @@ Folders count once they are complete, so a stopped batch or merge leaves the tab
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -20,6 +22,7 @@ from paystar.schemas import PAYMENTS_FACT
 from paystar.session import join_path, list_names, path_exists, stored_bytes
 from paystar.sources.records import bind_record_schema
 
+_TASK_ROWS = 100_000
 _VERSION = ["logged_at", "log_file"]
 _SCHEMA = T.StructType([*(T.StructField(n, t) for n, t in PAYMENTS_FACT.columns), T.StructField("logged_at", T.TimestampNTZType()),
                         T.StructField("log_file", T.StringType()), T.StructField("batch", T.IntegerType())])
@@ -37,36 +40,42 @@ def _parts(spark: SparkSession, path: str) -> tuple[int | None, list[int]]:
     return base, [b for b in _complete(spark, join_path(path, "changes")) if base is None or b > base]
 
 
-def _stored_rows(spark: SparkSession, path: str) -> DataFrame:
+def _tasks(df: DataFrame, task_rows: int) -> int:
+    return max(1, math.ceil(df.count() / task_rows))
+
+
+def _stored_rows(spark: SparkSession, path: str, task_rows: int = _TASK_ROWS) -> DataFrame:
     """The current fact rows with the version of their record and the batch that brought it."""
     base, batches = _parts(spark, path)
-    read = lambda *folders: spark.read.schema(_SCHEMA).parquet(*folders) if folders else spark.createDataFrame([], _SCHEMA)
-    rows = read(*([join_path(path, "base", f"upto={base}")] if base is not None else []))
+    folders = [join_path(path, "base", f"upto={base}")] if base is not None else []
+    folders += [join_path(path, "changes", f"number={b}") for b in batches]
+    rows = spark.read.schema(_SCHEMA).parquet(*folders) if folders else spark.createDataFrame([], _SCHEMA)
     if not batches:
         return rows
-    changes = read(*(join_path(path, "changes", f"number={b}") for b in batches))
-    ids = changes.select("id").distinct()
     # a record that came late may be older than the one in the table
     newest = F.dense_rank().over(Window.partitionBy("id").orderBy(F.desc_nulls_last("logged_at"), F.desc_nulls_last("log_file"), F.desc("batch")))
-    merged = rows.join(ids, "id", "left_semi").unionByName(changes).withColumn("_place", newest).where("_place = 1").drop("_place")
-    return rows.join(ids, "id", "left_anti").unionByName(merged)
+    return rows.repartition(_tasks(rows, task_rows), "id").withColumn("_place", newest).where("_place = 1").drop("_place")
 
 
-def upsert_payments(spark: SparkSession, records: DataFrame, path: str, merge_share: float = 0.25) -> None:
+def upsert_payments(spark: SparkSession, records: DataFrame, path: str, merge_share: float = 0.25, task_rows: int = _TASK_ROWS) -> None:
     """Take up a batch of records, in any order of time; those without an id are left out.
 
     Of two records of a payment, the one with the later logged_at counts, then the greater log_file, then the later batch, and
     within a batch the greater row. The changes are merged into the base once they exceed ``merge_share`` of its bytes.
+    One task sorts about ``task_rows`` stored rows, or as many records and their fact rows, however large the table and the batch are.
     """
+    n_tasks = _tasks(records, task_rows)
     number = max([-1, *_complete(spark, join_path(path, "changes"))]) + 1
-    typed = bind_record_schema(current_payments(records), keep=_VERSION)
+    # dealt by id first, as a task would otherwise sort all records of its part of the input
+    typed = bind_record_schema(current_payments(records.where("id is not null").repartition(n_tasks, "id")), keep=_VERSION)
     built = payments_fact_build(typed, _VERSION, assume_unique_id=True)
     rows = conform_to_table(built, PAYMENTS_FACT, keep=_VERSION).withColumn("batch", F.lit(number))
-    clustered(rows, ["id"]).write.mode("overwrite").parquet(join_path(path, "changes", f"number={number}"))
+    clustered(rows, ["id"], n_files=n_tasks).write.mode("overwrite").parquet(join_path(path, "changes", f"number={number}"))
     base, batches = _parts(spark, path)
     size = sum(stored_bytes(spark, join_path(path, "changes", f"number={b}")) for b in batches)
     if base is None or size > merge_share * stored_bytes(spark, join_path(path, "base", f"upto={base}")):
-        clustered(_stored_rows(spark, path), ["id"]).write.mode("overwrite").parquet(join_path(path, "base", f"upto={number}"))
+        rows = _stored_rows(spark, path, task_rows)
+        clustered(rows, ["id"], n_files=_tasks(rows, task_rows)).write.mode("overwrite").parquet(join_path(path, "base", f"upto={number}"))
 
 
 def read_fact(spark: SparkSession, path: str) -> DataFrame:

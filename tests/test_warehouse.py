@@ -130,6 +130,19 @@ def test_upsert_keeps_the_newest_record_whatever_the_order(spark, scratch):
             assert sorted((r.id, r.status, r.fee_amount or 0, r.claim_amount) for r in rows) == [(7, 1, 0, 5.0), (8, 1, 0, None), (9, 2, 1.0, None), (9, 2, 2.0, None)]
 
 
+def test_upsert_bounds_the_records_that_one_task_sorts(spark, scratch, small_dir):
+    from paystar.plans.merged_fact import read_fact, upsert_payments
+
+    recs = read_payment_records(spark, small_dir)
+    results = []
+    for name, task_rows in (("one", 10**9), ("many", 100)):
+        upsert_payments(spark, recs, f"{scratch}/{name}", task_rows=task_rows)
+        results.append(Counter(map(tuple, read_fact(spark, f"{scratch}/{name}").collect())))
+    assert results[0] == results[1]
+    files = spark.read.parquet(f"{scratch}/many/changes/number=0").inputFiles()
+    assert len(files) > recs.count() / 200
+
+
 def test_incremental_pairs_ids_within_a_day(spark, scratch):
     from datetime import datetime
 
